@@ -27,7 +27,7 @@ def late_export_files(exports: DataFrame, lag_days: int = 2) -> DataFrame:
     """Files that arrived more than `lag_days` after the yyyy-mm-dd date in their name."""
     found = F.regexp_extract("file_name", "([0-9]{4}-[0-9]{2}-[0-9]{2})", 1)
     dated = exports.select(
-        "file_id", "file_name", F.when(found != "", F.try_to_date(found, F.lit("yyyy-MM-dd"))).alias("name_date"),
+        "file_id", "file_name", F.when(found != "", F.try_to_date(found, "yyyy-MM-dd")).alias("name_date"),
         "dropped_at",
     ).filter(F.col("name_date").isNotNull())
     late = dated.withColumn("days_late", F.datediff(F.to_date("dropped_at"), F.col("name_date")).cast("int"))
