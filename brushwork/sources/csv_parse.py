@@ -1,0 +1,78 @@
+"""Tokenizing export files, one whole file at a time, inside Spark tasks.
+
+An export file is the unit of loading and of failure: a file with a bad row
+loads nothing. Its records are found with Python's RFC 4180 reader because
+Spark's CSV source cannot tell an empty field from a missing one, rewrites
+line breaks inside quoted cells and does not flag an unclosed quote. This
+module only splits text into fields; binding by header name, rejection and
+null markers are Spark expressions in `brushwork.sources.exports`.
+"""
+
+from __future__ import annotations
+
+import csv
+import io
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+
+# One output row per CSV record. line 0 is the header record; data records
+# are numbered from 1 with blank lines skipped. The file facts are repeated
+# on every row so that binding and rejection need no join back to the file.
+RECORD_SCHEMA = (
+    "source_file string, line int, fields array<string>, header array<string>, "
+    "rows_read int, widest int, open_quote boolean"
+)
+_COLUMNS = ["source_file", "line", "fields", "header", "rows_read", "widest", "open_quote"]
+_ROWS_PER_CHUNK = 20_000
+
+
+def split_records(text: str) -> tuple[list[list[str]], bool]:
+    """Non-blank CSV records of a text, and whether its last record leaves a quote open."""
+    lines = io.StringIO(text, newline="").readlines()
+    reader = csv.reader(lines)
+    records: list[list[str]] = []
+    consumed = 0
+    last_begin = 0
+    for row in reader:
+        begin, consumed = consumed, reader.line_num
+        if row:
+            records.append(row)
+            last_begin = begin
+    open_quote = False
+    if records:
+        try:
+            for _ in csv.reader(io.StringIO("".join(lines[last_begin:]), newline=""), strict=True):
+                pass
+        except csv.Error as err:
+            open_quote = "unexpected end of data" in str(err)
+    return records, open_quote
+
+
+def file_records(source_file: str, content: bytes) -> Iterator[tuple]:
+    """Header and data records of one export file, decoded as UTF-8 without a byte-order mark."""
+    text = bytes(content).decode("utf-8", errors="replace").removeprefix("﻿")
+    records, open_quote = split_records(text)
+    header = records[0] if records else []
+    data = records[1:]
+    widest = max((len(r) for r in data), default=0)
+    facts = (header, len(data), widest, open_quote)
+    yield (source_file, 0, header, *facts)
+    for number, row in enumerate(data, start=1):
+        yield (source_file, number, row, *facts)
+
+
+def records_of_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """mapInPandas body: (source_file, content) batches in, RECORD_SCHEMA rows out."""
+    csv.field_size_limit(sys.maxsize)
+    chunk: list[tuple] = []
+    for batch in batches:
+        for name, content in zip(batch["source_file"], batch["content"]):
+            for record in file_records(name, content):
+                chunk.append(record)
+                if len(chunk) >= _ROWS_PER_CHUNK:
+                    yield pd.DataFrame(chunk, columns=_COLUMNS)
+                    chunk = []
+    if chunk:
+        yield pd.DataFrame(chunk, columns=_COLUMNS)
