@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from brushwork.functions.joins import bounded_broadcast
 from brushwork.operators.cleaning import BUSINESS_COLUMNS, CLEAN_COLUMNS
 
 CHANGE_OPS = ("upsert", "delete")
@@ -109,3 +110,85 @@ def current_max_id(table: DataFrame, id_col: str = "id") -> int:
     """Highest id in a table, 0 when it is empty."""
     value = table.agg(F.max(id_col)).first()[0]
     return int(value) if value is not None else 0
+
+
+COST_SCHEMA = "id bigint, cost_date date, amount decimal(18,2), lead_source_id int"
+DIMENSION_SCHEMA = "id int, name string"
+
+
+def add_columns(spark: SparkSession, table: str, fields: dict[str, str]) -> DataFrame:
+    """Add nullable columns to a catalog table; rows already stored read them as NULL.
+
+    `fields` maps column name to SQL type. Columns the table already has are
+    left alone, so the job can run twice. Only the table's schema changes;
+    no data file is rewritten.
+    """
+    have = {f.name.lower() for f in spark.table(table).schema.fields}
+    missing = [f"`{name}` {kind}" for name, kind in fields.items() if name.lower() not in have]
+    if missing:
+        spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({', '.join(missing)})")
+    return spark.table(table)
+
+
+def create_table(spark: SparkSession, table: str, schema: str, location: str) -> DataFrame:
+    """Create an empty Parquet catalog table at `location`, unless one of that name exists."""
+    if not spark.catalog.tableExists(table):
+        spark.createDataFrame([], schema).write.format("parquet").option("path", location).saveAsTable(table)
+    return spark.table(table)
+
+
+def load_with_keys(
+    spark: SparkSession, table: str, rows: DataFrame, order: list, id_type: str = "bigint"
+) -> DataFrame:
+    """Number `rows` after the table's highest id, in `order`, and append them by name.
+
+    Ids are max(id) + 1, + 2, ... (from 1 for an empty table) and never repeat,
+    whatever the partitioning; ties in `order` get consecutive ids in any order.
+    Returns the numbered rows as written, read back from the table's new files.
+    """
+    target = spark.table(table)
+    numbered = number_rows(spark, rows, current_max_id(target), order)
+    cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in target.schema.fields]
+    out = numbered.withColumn("id", F.col("id").cast(id_type)).select(*cols).checkpoint()
+    out.write.insertInto(table)
+    return out
+
+
+def refused_bills(bills: DataFrame, sources: DataFrame) -> DataFrame:
+    """New bills the cost table refuses, with the first broken rule.
+
+    'cost_date_null' and 'amount_null' for the required columns, 'unknown_lead_source'
+    for a non-NULL lead_source_id that is no lead-source id.
+    """
+    ids = bounded_broadcast(sources.select(F.col("id").cast("int").alias("_known")).distinct())
+    checked = bills.join(ids, bills["lead_source_id"] == F.col("_known"), "left")
+    rule = (
+        F.when(F.col("cost_date").isNull(), F.lit("cost_date_null"))
+        .when(F.col("amount").isNull(), F.lit("amount_null"))
+        .when(F.col("lead_source_id").isNotNull() & F.col("_known").isNull(), F.lit("unknown_lead_source"))
+    )
+    return checked.withColumn("rule", rule).drop("_known")
+
+
+def load_bills(spark: SparkSession, cost_table: str, bills: DataFrame, sources: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Append valid new bills to the cost table with fresh ids; return (loaded, refused).
+
+    Bills are numbered in order of cost_date, lead_source_id (NULLs first), then
+    amount. Refused bills are returned with their rule and not written.
+    """
+    judged = refused_bills(bills.select("cost_date", "amount", "lead_source_id"), sources).checkpoint()
+    accepted = judged.filter(F.col("rule").isNull()).drop("rule")
+    order = [F.col("cost_date"), F.col("lead_source_id").asc_nulls_first(), F.col("amount")]
+    loaded = load_with_keys(spark, cost_table, accepted, order)
+    return loaded, judged.filter(F.col("rule").isNotNull())
+
+
+def seed_dimension(spark: SparkSession, table: str, names: DataFrame, location: str) -> DataFrame:
+    """Create a (id int, name string) dimension table if needed and load `names` with ids.
+
+    `names` has `name` and `position`; names are numbered in position order
+    after the table's current highest id and loaded as given, NULL, long and
+    repeated names included (check_columns_dimensions reports those).
+    """
+    create_table(spark, table, DIMENSION_SCHEMA, location)
+    return load_with_keys(spark, table, names.select("name", "position"), [F.col("position")], id_type="int")
