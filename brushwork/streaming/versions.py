@@ -1,0 +1,68 @@
+"""Tables replaced whole by each micro-batch, kept as numbered versions.
+
+A stream that keeps a small result table current (totals, monthly spend, a
+snapshot) writes version N of the table for micro-batch N, into its own
+folder. A replayed batch rewrites the same folder, so replays are harmless,
+and readers take the highest version whose write finished. Versions this
+process wrote and no longer needs are removed as newer ones land.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+_PREFIX = "v="
+
+
+def _fs(spark: SparkSession, path: str):
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath, jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def finished_versions(spark: SparkSession, root: str) -> list[int]:
+    """Numbers of the versions under `root` whose write completed, ascending."""
+    jroot, fs = _fs(spark, root)
+    if not fs.exists(jroot):
+        return []
+    out = []
+    for status in fs.listStatus(jroot):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(_PREFIX):
+            if fs.exists(spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                out.append(int(name[len(_PREFIX):]))
+    return sorted(out)
+
+
+def version_path(root: str, version: int) -> str:
+    return f"{root.rstrip('/')}/{_PREFIX}{version:012d}"
+
+
+def read_latest(spark: SparkSession, root: str, below: int | None = None) -> DataFrame | None:
+    """The newest finished version (lower than `below`, if given), or None before the first."""
+    done = [v for v in finished_versions(spark, root) if below is None or v < below]
+    return spark.read.parquet(version_path(root, done[-1])) if done else None
+
+
+class VersionedTable:
+    """Writes numbered versions of one table and drops the ones it superseded."""
+
+    def __init__(self, spark: SparkSession, root: str, keep: int = 2):
+        self.spark, self.root, self.keep = spark, root, keep
+        self._written: list[int] = []
+
+    def write(self, df: DataFrame, version: int) -> None:
+        df.write.mode("overwrite").parquet(version_path(self.root, version))
+        if version not in self._written:
+            self._written.append(version)
+        self._drop_old(version)
+
+    def _drop_old(self, newest: int) -> None:
+        # Only versions written by this object, and never the newest `keep`.
+        old = [v for v in self._written if v < newest][: max(0, len(self._written) - self.keep)]
+        for v in old:
+            jpath, fs = _fs(self.spark, version_path(self.root, v))
+            fs.delete(jpath, True)
+            self._written.remove(v)
+
+    def latest(self) -> DataFrame | None:
+        return read_latest(self.spark, self.root)
