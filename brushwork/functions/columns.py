@@ -30,8 +30,8 @@ NULL_TOKENS = (
     "null",
 )
 
-# ASCII white space removed from the ends of a text.
-_WS = "[ \\t\\n\\r\\f\\x0B]"
+# ASCII white space removed from the ends of a text: space, tab, LF, CR, FF, VT.
+_WS_CHARS = " \t\n\r\f\x0b"
 
 NO_SPEND_LABEL = "Unattributed"
 ORPHAN_LABEL = "Unknown"
@@ -44,7 +44,7 @@ def null_if_token(c: Column) -> Column:
 
 def strip_ws(c: Column) -> Column:
     """Remove outer white space."""
-    return F.regexp_replace(c, f"^{_WS}+|{_WS}+$", "")
+    return F.btrim(c, F.lit(_WS_CHARS))
 
 
 def blank_to_null(c: Column) -> Column:

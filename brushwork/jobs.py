@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from brushwork.operators import cleaning, clients, files, history, quality, reports, stats, tables
 from brushwork.plans.refresh import refreshed_estimates
-from brushwork.session import read_table
+from brushwork.session import read_table, spread
 
 DEFAULT_AS_OF_SEQ = 4500
 DEFAULT_AS_OF_DATE = "2026-06-01"
@@ -18,7 +18,7 @@ DEFAULT_LAG_DAYS = 2
 
 
 def _raw(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, "raw_estimates")
+    return spread(read_table(spark, base, "raw_estimates"))
 
 
 def _refreshed(spark: SparkSession, base: str) -> DataFrame:

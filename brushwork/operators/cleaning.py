@@ -73,7 +73,9 @@ def _parsed(raw: DataFrame) -> DataFrame:
         .when(bad(t["estimate_date"], typed["estimate_date"]), F.lit(REJECT_REASONS[3]))
     )
     # Compute from the null-marked cells, keeping them for the reject output.
-    return nulled.select(
+    # The row is built inside a generator so that the optimizer cannot copy
+    # the parsing into the filters that follow: each cell is parsed once.
+    row = F.struct(
         *[F.col(c).alias(f"_raw_{c}") for c in RAW_COLUMNS],
         *[v.alias(k) for k, v in typed.items()],
         F.col("sales_person_id").cast("int").alias("sales_person_id"),
@@ -83,6 +85,7 @@ def _parsed(raw: DataFrame) -> DataFrame:
         F.col("loaded_at"),
         reason.alias("reason"),
     )
+    return nulled.select(F.inline(F.array(row)))
 
 
 def clean_estimates(raw: DataFrame) -> DataFrame:
@@ -104,17 +107,20 @@ def latest_estimates(clean: DataFrame) -> DataFrame:
     columns, all descending with NULLs last. That is exactly the maximum of a
     struct in Spark's ordering (NULL sorts lowest), so the job is one
     aggregation with a map-side partial max rather than a window sort.
+    Rows without an id are grouped by their whole content in the same
+    aggregation and given back as many times as they occur, so the input is
+    read once and no NULL-id group lands in a single task.
     """
     rest = [c for c in CLEAN_COLUMNS if c not in ("document_id", "batch_id", "source_file")]
     order = ["batch_id", "source_file"] + rest
-    newest = (
-        clean.filter(F.col("document_id").isNotNull())
-        .groupBy("document_id")
-        .agg(F.max(F.struct(*order)).alias("_top"))
-        .select("document_id", *[F.col(f"_top.{c}").alias(c) for c in order])
-        .select(*CLEAN_COLUMNS)
+    no_id = F.col("document_id").isNull()
+    content = F.when(no_id, F.struct(*order))
+    grouped = clean.groupBy("document_id", content.alias("_content")).agg(
+        F.max(F.struct(*order)).alias("_top"), F.count(F.lit(1)).alias("_n")
     )
-    return newest.unionByName(clean.filter(F.col("document_id").isNull()).select(*CLEAN_COLUMNS))
+    copies = F.when(F.col("document_id").isNull(), F.col("_n")).otherwise(F.lit(1))
+    out = grouped.select("document_id", F.explode(F.array_repeat("_top", copies.cast("int"))).alias("_top"))
+    return out.select("document_id", *[F.col(f"_top.{c}").alias(c) for c in order]).select(*CLEAN_COLUMNS)
 
 
 # Reference SQL (DuckDB) for the typed rows of clean_estimates and its rejects,
