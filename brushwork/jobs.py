@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from brushwork.operators import cleaning, clients, files, history, quality, reports, stats, tables
-from brushwork.plans.refresh import refreshed_estimates
-from brushwork.session import read_table, spread
+from brushwork.operators.cleaning import LATEST_ROWS_SQL
+from brushwork.plans.refresh import REFRESHED_ROWS_SQL, refreshed_estimates
+from brushwork.session import fresh_dir, read_table, spread
 
 DEFAULT_AS_OF_SEQ = 4500
 DEFAULT_AS_OF_DATE = "2026-06-01"
@@ -64,7 +65,9 @@ def _base_snapshot(spark, base):
 
 
 def apply_estimate_changes(spark, base):
-    return tables.apply_changes(_base_snapshot(spark, base), read_table(spark, base, "estimate_changes"))
+    """The new snapshot, written to a new folder and read back from it."""
+    new = tables.apply_changes(_base_snapshot(spark, base), read_table(spark, base, "estimate_changes"))
+    return tables.write_snapshot(spark, new, fresh_dir(spark, "estimate-snapshot"))
 
 
 def estimates_as_of_seq(spark, base, as_of_seq: int = DEFAULT_AS_OF_SEQ):
@@ -262,3 +265,88 @@ def late_export_files(spark, base, lag_days: int = DEFAULT_LAG_DAYS):
 
 def duplicate_export_files(spark, base):
     return files.duplicate_export_files(read_table(spark, base, "estimate_exports"))
+
+
+# Reference SQL (DuckDB) over the stored tables, for tests of the jobs above.
+_REFRESHED = f"({REFRESHED_ROWS_SQL})"
+_MEASURES = """COUNT(*) AS estimate_count, COUNT(*) FILTER (WHERE status = 'issued') AS issued_count,
+  CAST(COALESCE(SUM(amount), 0) AS DECIMAL(28,2)) AS total_value,
+  CAST(COALESCE(SUM(amount) FILTER (WHERE status = 'issued'), 0) AS DECIMAL(28,2)) AS issued_value"""
+
+
+def _label_sql(key: str, dim: str) -> str:
+    return f"CASE WHEN {key} IS NULL THEN 'Unattributed' WHEN (SELECT COUNT(*) FROM {dim} d WHERE d.id = {key}) = 0 " \
+           f"THEN 'Unknown' ELSE (SELECT MIN(d.name) FROM {dim} d WHERE d.id = {key}) END"
+
+
+SUMMARIZE_BY_STATUS_SQL = f"SELECT status, {_MEASURES} FROM {_REFRESHED} r GROUP BY status"
+
+SUMMARIZE_BY_SALES_PERSON_SQL = f"""
+SELECT sales_person_id, {_label_sql('sales_person_id', 'sales_people')} AS sales_person,
+       estimate_count, issued_count, total_value, issued_value
+FROM (SELECT sales_person_id, {_MEASURES} FROM {_REFRESHED} r GROUP BY sales_person_id) g
+"""
+
+SUMMARIZE_BY_LEAD_SOURCE_SQL = f"""
+SELECT lead_source_id, {_label_sql('lead_source_id', 'lead_sources')} AS lead_source,
+       estimate_count, issued_count, total_value, issued_value
+FROM (SELECT lead_source_id, {_MEASURES} FROM {_REFRESHED} r GROUP BY lead_source_id) g
+"""
+
+MONTHLY_SPEND_SQL = f"""
+SELECT lead_source_id, {_label_sql('lead_source_id', 'lead_sources')} AS lead_source, month, bills, spend
+FROM (SELECT lead_source_id, CAST(date_trunc('month', cost_date) AS DATE) AS month, COUNT(*) AS bills,
+             CAST(SUM(amount) AS DECIMAL(28,2)) AS spend
+      FROM marketing_costs GROUP BY lead_source_id, CAST(date_trunc('month', cost_date) AS DATE)) g
+"""
+
+
+def _roi_sql(monthly: bool) -> str:
+    est_month = ", CAST(date_trunc('month', estimate_date) AS DATE) AS month" if monthly else ""
+    cost_month = ", CAST(date_trunc('month', cost_date) AS DATE) AS month" if monthly else ""
+    est_where = "WHERE estimate_date IS NOT NULL" if monthly else ""
+    keys = "lead_source_id" + (", month" if monthly else "")
+    on = "e.lead_source_id IS NOT DISTINCT FROM s.lead_source_id" + (" AND e.month = s.month" if monthly else "")
+    month_col = ", COALESCE(e.month, s.month) AS month" if monthly else ""
+    return f"""
+SELECT lead_source_id, {_label_sql('lead_source_id', 'lead_sources')} AS lead_source{', month' if monthly else ''},
+       estimate_count, issued_value, spend,
+       CASE WHEN spend = 0 THEN NULL ELSE CAST(issued_value - spend AS DOUBLE) / CAST(spend AS DOUBLE) END AS quoted_roi
+FROM (
+  SELECT COALESCE(e.lead_source_id, s.lead_source_id) AS lead_source_id{month_col},
+         COALESCE(e.estimate_count, 0) AS estimate_count,
+         CAST(COALESCE(e.issued_value, 0) AS DECIMAL(28,2)) AS issued_value,
+         CAST(COALESCE(s.spend, 0) AS DECIMAL(28,2)) AS spend
+  FROM (SELECT {keys}, COUNT(*) AS estimate_count,
+               SUM(amount) FILTER (WHERE status = 'issued') AS issued_value
+        FROM (SELECT *{est_month} FROM {_REFRESHED} r {est_where}) x GROUP BY {keys}) e
+  FULL OUTER JOIN (SELECT {keys}, SUM(amount) AS spend
+                   FROM (SELECT *{cost_month} FROM marketing_costs) c GROUP BY {keys}) s ON {on}
+) j
+"""
+
+
+MARKETING_ROI_SQL = _roi_sql(monthly=False)
+MONTHLY_MARKETING_ROI_SQL = _roi_sql(monthly=True)
+
+
+def _apply_changes_sql(seq_filter: str) -> str:
+    return f"""
+WITH base AS (
+  SELECT document_id, client_name, expires_date, status, amount, estimate_date, sales_person_id, lead_source_id
+  FROM ({LATEST_ROWS_SQL}) l WHERE document_id IS NOT NULL),
+ch AS (SELECT * FROM estimate_changes WHERE {seq_filter}),
+usable AS (
+  SELECT c.* FROM ch c WHERE c.document_id IS NOT NULL
+  AND (SELECT COUNT(*) FROM ch d WHERE d.document_id = c.document_id AND d.seq = c.seq) = 1),
+win AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY document_id ORDER BY seq DESC) AS rn FROM usable) u
+        WHERE rn = 1)
+SELECT * FROM base WHERE document_id NOT IN (SELECT document_id FROM win)
+UNION ALL
+SELECT document_id, client_name, expires_date, status, amount, estimate_date, sales_person_id, lead_source_id
+FROM win WHERE op = 'upsert'
+"""
+
+
+APPLY_ESTIMATE_CHANGES_SQL = _apply_changes_sql("TRUE")
+ESTIMATES_AS_OF_SEQ_SQL = _apply_changes_sql(f"seq <= {DEFAULT_AS_OF_SEQ}")

@@ -52,6 +52,16 @@ def apply_changes(base: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
+def write_snapshot(spark: SparkSession, snapshot: DataFrame, folder: str) -> DataFrame:
+    """Write a new snapshot to `folder`, which must be new, and return it as read from there.
+
+    The snapshot that fed the computation is never overwritten, so readers
+    of the old one are not disturbed and a failed write leaves it intact.
+    """
+    snapshot.write.mode("errorifexists").parquet(folder)
+    return spark.read.parquet(folder)
+
+
 def apply_changes_as_of(base: DataFrame, changes: DataFrame, as_of_seq: int) -> DataFrame:
     """The snapshot after only the changes with seq at most `as_of_seq`."""
     return apply_changes(base, changes.filter(F.col("seq") <= F.lit(as_of_seq)))
