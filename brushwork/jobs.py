@@ -350,3 +350,67 @@ FROM win WHERE op = 'upsert'
 
 APPLY_ESTIMATE_CHANGES_SQL = _apply_changes_sql("TRUE")
 ESTIMATES_AS_OF_SEQ_SQL = _apply_changes_sql(f"seq <= {DEFAULT_AS_OF_SEQ}")
+
+_CLEAN = f"({cleaning.CLEAN_ROWS_SQL})"
+_UTF16 = "(length(name) + length(regexp_replace(name, '[^\\x{10000}-\\x{10FFFF}]', '', 'g')))"
+
+CHECK_COLUMNS_DIMENSIONS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, id, 'name' AS column_name, 'not_null' AS rule FROM {t} WHERE name IS NULL "
+    f"UNION ALL SELECT '{t}', id, 'name', 'max_length_50' FROM {t} WHERE {_UTF16} > 50"
+    for t in ("sales_people", "lead_sources")
+)
+
+CHECK_COLUMNS_COSTS_SQL = """
+SELECT id, 'cost_date' AS column_name, 'not_null' AS rule FROM marketing_costs WHERE cost_date IS NULL
+UNION ALL SELECT id, 'amount', 'not_null' FROM marketing_costs WHERE amount IS NULL
+UNION ALL SELECT id, 'amount', 'decimal_range' FROM marketing_costs WHERE abs(CAST(amount AS DECIMAL(38,2))) >= 10000000000000000
+"""
+
+CHECK_PRIMARY_KEYS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, CAST({k} AS VARCHAR) AS key_value, COUNT(*) AS row_count FROM {t} "
+    f"GROUP BY {k} HAVING {k} IS NULL OR COUNT(*) > 1"
+    for t, k in (("sales_people", "id"), ("lead_sources", "id"), ("marketing_costs", "id"), ("estimate_exports", "file_id"))
+)
+
+CHECK_DOCUMENT_KEYS_SQL = f"""
+SELECT document_id, COUNT(*) AS row_count, COUNT(DISTINCT batch_id) AS batches
+FROM {_CLEAN} c GROUP BY document_id HAVING document_id IS NULL OR COUNT(*) > 1
+"""
+
+CHECK_FOREIGN_KEY_ESTIMATES_SQL = f"""
+SELECT document_id, batch_id, 'sales_person_id' AS column_name, sales_person_id AS orphan_id FROM {_CLEAN} c
+WHERE sales_person_id IS NOT NULL AND sales_person_id NOT IN (SELECT id FROM sales_people WHERE id IS NOT NULL)
+UNION ALL
+SELECT document_id, batch_id, 'lead_source_id', lead_source_id FROM {_CLEAN} c
+WHERE lead_source_id IS NOT NULL AND lead_source_id NOT IN (SELECT id FROM lead_sources WHERE id IS NOT NULL)
+"""
+
+CHECK_FOREIGN_KEY_COSTS_SQL = """
+SELECT id, cost_date, amount, lead_source_id FROM marketing_costs
+WHERE lead_source_id IS NOT NULL AND lead_source_id NOT IN (SELECT id FROM lead_sources WHERE id IS NOT NULL)
+"""
+
+CHECK_FOREIGN_KEY_TAGS_SQL = f"""
+SELECT document_id, tagged_at, 'unknown_estimate' AS rule FROM estimate_tags
+WHERE document_id IS NULL OR document_id NOT IN (SELECT document_id FROM {_CLEAN} c WHERE document_id IS NOT NULL)
+UNION ALL SELECT document_id, tagged_at, 'unknown_sales_person' FROM estimate_tags
+WHERE sales_person_id IS NOT NULL AND sales_person_id NOT IN (SELECT id FROM sales_people WHERE id IS NOT NULL)
+UNION ALL SELECT document_id, tagged_at, 'unknown_lead_source' FROM estimate_tags
+WHERE lead_source_id IS NOT NULL AND lead_source_id NOT IN (SELECT id FROM lead_sources WHERE id IS NOT NULL)
+"""
+
+CHANGE_FEED_ERRORS_SQL = """
+SELECT document_id, seq, op, changed_at, 'null_key' AS error FROM estimate_changes WHERE document_id IS NULL
+UNION ALL SELECT c.document_id, c.seq, c.op, c.changed_at, 'repeated_seq' FROM estimate_changes c
+WHERE c.document_id IS NOT NULL
+  AND (SELECT COUNT(*) FROM estimate_changes d WHERE d.document_id = c.document_id AND d.seq = c.seq) > 1
+UNION ALL SELECT document_id, seq, op, changed_at, 'bad_op' FROM estimate_changes
+WHERE op IS NULL OR op NOT IN ('upsert', 'delete')
+"""
+
+ATTRIBUTE_ESTIMATES_SQL = f"""
+SELECT document_id, client_name, status, amount, estimate_date,
+       sales_person_id, {_label_sql('sales_person_id', 'sales_people')} AS sales_person,
+       lead_source_id, {_label_sql('lead_source_id', 'lead_sources')} AS lead_source
+FROM {_REFRESHED} r
+"""
