@@ -414,3 +414,65 @@ SELECT document_id, client_name, status, amount, estimate_date,
        lead_source_id, {_label_sql('lead_source_id', 'lead_sources')} AS lead_source
 FROM {_REFRESHED} r
 """
+
+_DATED = f"(SELECT *, CAST(date_trunc('month', estimate_date) AS DATE) AS month FROM {_REFRESHED} r WHERE estimate_date IS NOT NULL)"
+_ISSUED_VALUE = "CAST(COALESCE(SUM(amount) FILTER (WHERE status = 'issued'), 0) AS DECIMAL(28,2))"
+
+STATUS_MIX_BY_SOURCE_SQL = f"""
+SELECT lead_source_id, issued, drafts, other, CAST(drafts AS DOUBLE) / (issued + drafts + other) AS draft_share
+FROM (SELECT lead_source_id, COUNT(*) FILTER (WHERE status = 'issued') AS issued,
+             COUNT(*) FILTER (WHERE status = 'draft') AS drafts,
+             COUNT(*) FILTER (WHERE status IS NULL OR status NOT IN ('issued', 'draft')) AS other
+      FROM {_REFRESHED} r GROUP BY lead_source_id) g
+"""
+
+VALUE_ROLLUP_SOURCE_PERSON_SQL = f"""
+SELECT 'source_person' AS level, lead_source_id, sales_person_id, COUNT(*) AS estimate_count, {_ISSUED_VALUE} AS issued_value
+FROM {_REFRESHED} r GROUP BY lead_source_id, sales_person_id
+UNION ALL SELECT 'source', lead_source_id, NULL, COUNT(*), {_ISSUED_VALUE} FROM {_REFRESHED} r GROUP BY lead_source_id
+UNION ALL SELECT 'all', NULL, NULL, COUNT(*), {_ISSUED_VALUE} FROM {_REFRESHED} r
+"""
+
+SALES_PERSON_MONTHLY_SQL = f"""
+SELECT sales_person_id, {_label_sql('sales_person_id', 'sales_people')} AS sales_person, month, estimate_count,
+       issued_count, issued_value,
+       CASE WHEN issued_count = 0 THEN NULL ELSE CAST(issued_value AS DOUBLE) / issued_count END AS avg_issued_amount
+FROM (SELECT sales_person_id, month, COUNT(*) AS estimate_count, COUNT(*) FILTER (WHERE status = 'issued') AS issued_count,
+             {_ISSUED_VALUE} AS issued_value FROM {_DATED} d GROUP BY sales_person_id, month) g
+"""
+
+LEAD_SOURCE_MONTHLY_TREND_SQL = f"""
+SELECT lead_source_id, month, estimate_count, issued_value,
+       CASE WHEN SUM(issued_value) OVER (PARTITION BY month) = 0 THEN NULL
+            ELSE CAST(issued_value AS DOUBLE) / CAST(SUM(issued_value) OVER (PARTITION BY month) AS DOUBLE) END AS share_of_month
+FROM (SELECT lead_source_id, month, COUNT(*) AS estimate_count, {_ISSUED_VALUE} AS issued_value
+      FROM {_DATED} d GROUP BY lead_source_id, month) g
+"""
+
+COST_PER_ESTIMATE_MONTHLY_SQL = f"""
+SELECT COALESCE(e.lead_source_id, s.lead_source_id) AS lead_source_id, COALESCE(e.month, s.month) AS month,
+       COALESCE(e.estimates, 0) AS estimates, COALESCE(e.issued_count, 0) AS issued_count,
+       CAST(COALESCE(s.spend, 0) AS DECIMAL(28,2)) AS spend,
+       CASE WHEN COALESCE(e.estimates, 0) = 0 THEN NULL ELSE CAST(COALESCE(s.spend, 0) AS DOUBLE) / e.estimates END AS cost_per_estimate,
+       CASE WHEN COALESCE(e.issued_count, 0) = 0 THEN NULL ELSE CAST(COALESCE(s.spend, 0) AS DOUBLE) / e.issued_count END AS cost_per_issued
+FROM (SELECT lead_source_id, month, COUNT(*) AS estimates, COUNT(*) FILTER (WHERE status = 'issued') AS issued_count
+      FROM {_DATED} d GROUP BY lead_source_id, month) e
+FULL OUTER JOIN (SELECT lead_source_id, CAST(date_trunc('month', cost_date) AS DATE) AS month, SUM(amount) AS spend
+                 FROM marketing_costs GROUP BY 1, 2) s
+  ON e.lead_source_id IS NOT DISTINCT FROM s.lead_source_id AND e.month = s.month
+"""
+
+SPEND_MONTH_OVER_MONTH_SQL = f"""
+SELECT m.lead_source_id, m.month, m.spend, p.spend AS prev_spend, m.spend - p.spend AS change,
+       CASE WHEN p.spend IS NULL OR p.spend = 0 THEN NULL ELSE CAST(m.spend - p.spend AS DOUBLE) / CAST(p.spend AS DOUBLE) END AS pct_change
+FROM ({MONTHLY_SPEND_SQL}) m
+LEFT JOIN ({MONTHLY_SPEND_SQL}) p
+  ON m.lead_source_id IS NOT DISTINCT FROM p.lead_source_id AND p.month = CAST(m.month - INTERVAL 1 MONTH AS DATE)
+"""
+
+ATTRIBUTION_COVERAGE_MONTHLY_SQL = f"""
+SELECT month, COUNT(*) AS estimates, COUNT(sales_person_id) AS with_sales_person, COUNT(lead_source_id) AS with_lead_source,
+       COUNT(*) FILTER (WHERE sales_person_id IS NOT NULL AND lead_source_id IS NOT NULL) AS fully_tagged,
+       CAST(COUNT(*) FILTER (WHERE sales_person_id IS NOT NULL AND lead_source_id IS NOT NULL) AS DOUBLE) / COUNT(*) AS coverage
+FROM {_DATED} d GROUP BY month
+"""
