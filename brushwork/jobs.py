@@ -476,3 +476,60 @@ SELECT month, COUNT(*) AS estimates, COUNT(sales_person_id) AS with_sales_person
        CAST(COUNT(*) FILTER (WHERE sales_person_id IS NOT NULL AND lead_source_id IS NOT NULL) AS DOUBLE) / COUNT(*) AS coverage
 FROM {_DATED} d GROUP BY month
 """
+
+SOURCE_MONTHS_WITHOUT_SPEND_SQL = f"""
+SELECT lead_source_id, month, COUNT(*) AS estimates, {_ISSUED_VALUE} AS issued_value
+FROM {_DATED} d
+WHERE lead_source_id IS NOT NULL AND NOT EXISTS (
+  SELECT 1 FROM marketing_costs c WHERE c.lead_source_id = d.lead_source_id
+  AND CAST(date_trunc('month', c.cost_date) AS DATE) = d.month)
+GROUP BY lead_source_id, month
+"""
+
+AMOUNT_BAND_HISTOGRAM_SQL = f"""
+SELECT lead_source_id, band, COUNT(*) AS estimates, CAST(COALESCE(SUM(amount), 0) AS DECIMAL(28,2)) AS value
+FROM (SELECT lead_source_id, amount, CASE WHEN amount IS NULL THEN 'unknown' WHEN amount < 0 THEN 'negative'
+        WHEN amount = 0 THEN 'zero' WHEN amount < 1000 THEN 'under_1k' WHEN amount < 5000 THEN '1k_5k'
+        WHEN amount < 10000 THEN '5k_10k' WHEN amount < 25000 THEN '10k_25k' ELSE '25k_plus' END AS band
+      FROM {_REFRESHED} r) b
+GROUP BY lead_source_id, band
+"""
+
+EXPIRING_ESTIMATES_SQL = f"""
+SELECT document_id, client_name, amount, expires_date,
+       CAST(date_diff('day', DATE '{DEFAULT_AS_OF_DATE}', expires_date) AS INTEGER) AS days_left
+FROM {_REFRESHED} r
+WHERE status = 'issued' AND expires_date BETWEEN DATE '{DEFAULT_AS_OF_DATE}' AND DATE '{DEFAULT_AS_OF_DATE}' + INTERVAL 30 DAY
+"""
+
+DAILY_FILE_ARRIVALS_SQL = """
+SELECT CAST(dropped_at AS DATE) AS day, COUNT(*) AS files,
+       COUNT(*) FILTER (WHERE suffix(file_name, '.csv') AND strpos(file_name, '/') = 0
+                        AND NOT starts_with(file_name, '_') AND NOT starts_with(file_name, '.') AND strlen(content) > 0) AS picked,
+       SUM(strlen(content)) AS bytes
+FROM estimate_exports GROUP BY 1
+"""
+
+LATE_EXPORT_FILES_SQL = f"""
+SELECT file_id, file_name, name_date, dropped_at, CAST(date_diff('day', name_date, CAST(dropped_at AS DATE)) AS INTEGER) AS days_late
+FROM (SELECT *, TRY_CAST(NULLIF(regexp_extract(file_name, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}'), '') AS DATE) AS name_date
+      FROM estimate_exports) e
+WHERE name_date IS NOT NULL AND date_diff('day', name_date, CAST(dropped_at AS DATE)) > {DEFAULT_LAG_DAYS}
+"""
+
+DUPLICATE_EXPORT_FILES_SQL = """
+SELECT file_id, file_name, first_file_id, copies FROM (
+  SELECT file_id, file_name, MIN(file_id) OVER (PARTITION BY content) AS first_file_id,
+         COUNT(*) OVER (PARTITION BY content) AS copies
+  FROM estimate_exports WHERE strlen(content) > 0) d
+WHERE copies > 1
+"""
+
+CUMULATIVE_VALUE_VS_SPEND_SQL = f"""
+SELECT lead_source_id, month, cum_issued_value, cum_spend,
+       CASE WHEN cum_spend = 0 THEN NULL ELSE CAST(cum_issued_value - cum_spend AS DOUBLE) / CAST(cum_spend AS DOUBLE) END AS cum_roi
+FROM (SELECT lead_source_id, month,
+        CAST(SUM(issued_value) OVER (PARTITION BY lead_source_id ORDER BY month) AS DECIMAL(38,2)) AS cum_issued_value,
+        CAST(SUM(spend) OVER (PARTITION BY lead_source_id ORDER BY month) AS DECIMAL(38,2)) AS cum_spend
+      FROM ({MONTHLY_MARKETING_ROI_SQL}) m) c
+"""
