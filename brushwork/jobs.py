@@ -533,3 +533,74 @@ FROM (SELECT lead_source_id, month,
         CAST(SUM(spend) OVER (PARTITION BY lead_source_id ORDER BY month) AS DECIMAL(38,2)) AS cum_spend
       FROM ({MONTHLY_MARKETING_ROI_SQL}) m) c
 """
+
+_KEYED_CLIENTS = f"""(SELECT *, lower(regexp_replace(regexp_replace(nfc_normalize(client_name), '^\\s+|\\s+$', '', 'g'), '\\s+', ' ', 'g')) AS client_key
+  FROM {_REFRESHED} r WHERE client_name IS NOT NULL AND regexp_replace(client_name, '\\s', '', 'g') <> '')"""
+
+CLIENT_NAME_CANONICAL_SQL = f"""
+SELECT client_key, SUM(n) AS estimates, COUNT(*) AS spellings,
+       arg_min(client_name, (-n, client_name)) AS top_spelling
+FROM (SELECT client_key, client_name, COUNT(*) AS n FROM {_KEYED_CLIENTS} k GROUP BY client_key, client_name) s
+GROUP BY client_key
+"""
+
+TOP_CLIENTS_BY_VALUE_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY issued_value DESC, client_key) AS INTEGER) AS rank, client_key, estimates, issued_value
+FROM (SELECT client_key, COUNT(*) AS estimates, {_ISSUED_VALUE} AS issued_value FROM {_KEYED_CLIENTS} k GROUP BY client_key) g
+ORDER BY issued_value DESC, client_key LIMIT 10
+"""
+
+REPEAT_CLIENTS_SQL = f"""
+SELECT client_key, COUNT(*) AS estimates, COUNT(*) FILTER (WHERE status = 'issued') AS issued_count,
+       MIN(estimate_date) AS first_date, MAX(estimate_date) AS last_date,
+       CAST(COALESCE(SUM(amount), 0) AS DECIMAL(28,2)) AS total_value
+FROM {_KEYED_CLIENTS} k GROUP BY client_key HAVING COUNT(*) >= 2
+"""
+
+_CONTENT = ("client_name", "expires_date", "status", "amount", "estimate_date")
+
+ESTIMATE_VERSION_CONFLICTS_SQL = f"""
+SELECT document_id, COUNT(*) AS versions, (SELECT COUNT(DISTINCT batch_id) FROM {_CLEAN} b WHERE b.document_id = v.document_id) AS batches,
+       MIN(min_a) AS min_amount, MAX(max_a) AS max_amount
+FROM (SELECT document_id, {', '.join(_CONTENT)}, MIN(amount) AS min_a, MAX(amount) AS max_a
+      FROM {_CLEAN} c WHERE document_id IS NOT NULL GROUP BY document_id, {', '.join(_CONTENT)}) v
+GROUP BY document_id HAVING COUNT(*) >= 2
+"""
+
+_CHANGED = " OR ".join(f"{c} IS DISTINCT FROM lag({c}) OVER w" for c in _CONTENT)
+ESTIMATE_HISTORY_SQL = f"""
+WITH ordered AS (
+  SELECT *, CASE WHEN lag(document_id) OVER w IS NULL OR {_CHANGED} THEN 1 ELSE 0 END AS starts
+  FROM {_CLEAN} c WHERE document_id IS NOT NULL
+  WINDOW w AS (PARTITION BY document_id ORDER BY batch_id, source_file,
+    {', '.join(f'{c} ASC NULLS FIRST' for c in _CONTENT)})),
+runs AS (SELECT * FROM ordered WHERE starts = 1),
+numbered AS (
+  SELECT document_id, {', '.join(_CONTENT)}, loaded_at AS valid_from,
+         row_number() OVER (PARTITION BY document_id ORDER BY batch_id, source_file,
+           {', '.join(f'{c} ASC NULLS FIRST' for c in _CONTENT)}) AS version
+  FROM runs)
+SELECT document_id, CAST(version AS INTEGER) AS version, {', '.join(_CONTENT)}, valid_from,
+       lead(valid_from) OVER (PARTITION BY document_id ORDER BY version) AS valid_to
+FROM numbered
+"""
+
+STATUS_TRANSITIONS_SQL = f"""
+SELECT from_status, status AS to_status, COUNT(*) AS transitions, COUNT(DISTINCT document_id) AS estimates
+FROM (SELECT document_id, version, status, lag(status) OVER (PARTITION BY document_id ORDER BY version) AS from_status
+      FROM ({ESTIMATE_HISTORY_SQL}) h) t
+WHERE version > 1 AND from_status IS DISTINCT FROM status
+GROUP BY from_status, status
+"""
+
+AMOUNT_OUTLIERS_BY_SOURCE_SQL = f"""
+WITH issued AS (SELECT document_id, lead_source_id, amount FROM {_REFRESHED} r WHERE status = 'issued' AND amount IS NOT NULL),
+med AS (SELECT lead_source_id, quantile_cont(CAST(amount AS DOUBLE), 0.5) AS median FROM issued GROUP BY lead_source_id),
+dev AS (SELECT i.*, m.median, abs(CAST(i.amount AS DOUBLE) - m.median) AS d
+        FROM issued i JOIN med m ON i.lead_source_id IS NOT DISTINCT FROM m.lead_source_id),
+mad AS (SELECT lead_source_id, quantile_cont(d, 0.5) AS mad FROM dev GROUP BY lead_source_id)
+SELECT document_id, lead_source_id, amount, median, mad, score FROM (
+  SELECT dev.document_id, dev.lead_source_id, dev.amount, dev.median, mad.mad, dev.d / (1.4826 * mad.mad) AS score
+  FROM dev JOIN mad ON dev.lead_source_id IS NOT DISTINCT FROM mad.lead_source_id WHERE mad.mad > 0) s
+WHERE score > 3.5
+"""
