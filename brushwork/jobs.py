@@ -604,3 +604,16 @@ SELECT document_id, lead_source_id, amount, median, mad, score FROM (
   FROM dev JOIN mad ON dev.lead_source_id IS NOT DISTINCT FROM mad.lead_source_id WHERE mad.mad > 0) s
 WHERE score > 3.5
 """
+
+SPEND_RESPONSE_FIT_SQL = f"""
+SELECT lead_source_id, months, slope, (sy - slope * sx) / months AS intercept,
+       CASE WHEN cyy > 0 THEN (cxy * cxy) / (cxx * cyy) END AS r2
+FROM (SELECT *, cxy / cxx AS slope FROM (
+  SELECT lead_source_id, COUNT(*) AS months, SUM(x) AS sx, SUM(y) AS sy,
+         SUM(x * x) - SUM(x) * SUM(x) / COUNT(*) AS cxx, SUM(y * y) - SUM(y) * SUM(y) / COUNT(*) AS cyy,
+         SUM(x * y) - SUM(x) * SUM(y) / COUNT(*) AS cxy, MIN(x) AS xmin, MAX(x) AS xmax
+  FROM (SELECT lead_source_id, CAST(spend AS DOUBLE) AS x, CAST(issued_value AS DOUBLE) AS y
+        FROM ({MONTHLY_MARKETING_ROI_SQL}) m WHERE lead_source_id IS NOT NULL) p
+  GROUP BY lead_source_id) s
+  WHERE months >= 3 AND xmax > xmin) f
+"""
