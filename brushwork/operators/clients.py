@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from brushwork.functions import client_key, month_of
+from brushwork.session import cut_lineage
 
 VALUE_TYPE = "decimal(28,2)"
 
@@ -78,8 +79,9 @@ def approx_top_clients(clean: DataFrame, share: float = 0.005) -> DataFrame:
 
     Counting is one partially-aggregated pass: each task pre-counts its keys,
     so the hot client costs one row per task in the shuffle. The counts are
-    exact, which is within any error bound on them.
+    exact, which is within any error bound on them, and are written once so
+    that the total and the filter read the same rows without recomputing them.
     """
-    counts = with_client_key(clean).groupBy("client_key").agg(F.count(F.lit(1)).alias("est_count"))
+    counts = cut_lineage(with_client_key(clean).groupBy("client_key").agg(F.count(F.lit(1)).alias("est_count")))
     total = counts.agg(F.sum("est_count")).first()[0] or 0
     return counts.filter(F.col("est_count") >= F.lit(share * total)).select("client_key", "est_count")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from brushwork.functions.joins import bounded_broadcast
 from brushwork.operators.cleaning import BUSINESS_COLUMNS, CLEAN_COLUMNS
+from brushwork.session import cut_lineage
 
 CHANGE_OPS = ("upsert", "delete")
 
@@ -105,7 +106,7 @@ def number_rows(spark: SparkSession, rows: DataFrame, start_after: int, order: l
     result is checkpointed, so a lost executor cannot renumber rows.
     """
     ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    tagged = ranged.withColumn("_mid", F.monotonically_increasing_id()).checkpoint()
+    tagged = cut_lineage(ranged.withColumn("_mid", F.monotonically_increasing_id()))
     part = F.shiftright("_mid", 33)
     sizes = tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
@@ -159,7 +160,7 @@ def load_with_keys(
     target = spark.table(table)
     numbered = number_rows(spark, rows, current_max_id(target), order)
     cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in target.schema.fields]
-    out = numbered.withColumn("id", F.col("id").cast(id_type)).select(*cols).checkpoint()
+    out = cut_lineage(numbered.withColumn("id", F.col("id").cast(id_type)).select(*cols))
     out.write.insertInto(table)
     return out
 
@@ -186,7 +187,7 @@ def load_bills(spark: SparkSession, cost_table: str, bills: DataFrame, sources:
     Bills are numbered in order of cost_date, lead_source_id (NULLs first), then
     amount. Refused bills are returned with their rule and not written.
     """
-    judged = refused_bills(bills.select("cost_date", "amount", "lead_source_id"), sources).checkpoint()
+    judged = cut_lineage(refused_bills(bills.select("cost_date", "amount", "lead_source_id"), sources))
     accepted = judged.filter(F.col("rule").isNull()).drop("rule")
     order = [F.col("cost_date"), F.col("lead_source_id").asc_nulls_first(), F.col("amount")]
     loaded = load_with_keys(spark, cost_table, accepted, order)

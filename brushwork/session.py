@@ -76,6 +76,16 @@ def work_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir().removeprefix("file:")
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Write `df` to the shared checkpoint folder and return it read from there.
+
+    Later steps then reuse the written rows instead of recomputing them, and
+    a lost executor cannot make them differ between two readings.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder under the work folder for one run of one job."""
     return os.path.join(work_dir(spark), f"{label}-{uuid.uuid4().hex[:12]}")

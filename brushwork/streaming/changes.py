@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from brushwork.functions.joins import bounded_broadcast
 from brushwork.operators.cleaning import BUSINESS_COLUMNS
 from brushwork.operators.tables import apply_changes
+from brushwork.session import cut_lineage
 from brushwork.streaming.ingest import feed_id
 from brushwork.streaming.versions import VersionedTable, read_latest
 
@@ -38,7 +39,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, epoch: int, feed: str, ba
     touched = spark.read.parquet(log_table).filter(
         (F.col("feed") == feed) & (F.col("stream_batch") == epoch) & F.col("document_id").isNotNull()
     ).select("document_id").distinct()
-    touched = bounded_broadcast(touched.checkpoint(), TOUCHED_BROADCAST_ROWS)
+    touched = bounded_broadcast(cut_lineage(touched), TOUCHED_BROADCAST_ROWS)
     # The version before this batch: a replayed batch must not read the version it rewrites.
     current = read_latest(spark, snapshot.root, below=epoch)
     if current is None:
