@@ -187,11 +187,11 @@ def load_bills(spark: SparkSession, cost_table: str, bills: DataFrame, sources:
     Bills are numbered in order of cost_date, lead_source_id (NULLs first), then
     amount. Refused bills are returned with their rule and not written.
     """
-    judged = cut_lineage(refused_bills(bills.select("cost_date", "amount", "lead_source_id"), sources))
-    accepted = judged.filter(F.col("rule").isNull()).drop("rule")
+    screened = cut_lineage(refused_bills(bills.select("cost_date", "amount", "lead_source_id"), sources))
+    accepted = screened.filter(F.col("rule").isNull()).drop("rule")
     order = [F.col("cost_date"), F.col("lead_source_id").asc_nulls_first(), F.col("amount")]
     loaded = load_with_keys(spark, cost_table, accepted, order)
-    return loaded, judged.filter(F.col("rule").isNotNull())
+    return loaded, screened.filter(F.col("rule").isNotNull())
 
 
 def seed_dimension(spark: SparkSession, table: str, names: DataFrame, location: str) -> DataFrame:

@@ -38,15 +38,15 @@ def _overwrite_partitions(df: DataFrame, path: str) -> None:
 
 def load_batch(spark: SparkSession, files: DataFrame, epoch: int, feed: str, raw_table: str, audit_table: str) -> None:
     """Load one micro-batch of files (source_file, content) into the raw and audit tables."""
-    judged = exports.judged_records(exports.export_records(files)).persist(StorageLevel.MEMORY_AND_DISK)
+    screened = exports.screened_records(exports.export_records(files)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         lineage = [F.lit(feed).alias("feed"), F.lit(epoch).cast("bigint").alias("stream_batch")]
-        rows = exports.stamped_rows(judged, epoch << FILE_BITS)
+        rows = exports.stamped_rows(screened, epoch << FILE_BITS)
         _overwrite_partitions(rows.select("*", *lineage), raw_table)
-        audit = exports.file_outcomes(judged).withColumn("audited_at", F.current_timestamp())
+        audit = exports.file_outcomes(screened).withColumn("audited_at", F.current_timestamp())
         _overwrite_partitions(audit.select("*", *lineage), audit_table)
     finally:
-        judged.unpersist()
+        screened.unpersist()
 
 
 def stream_ingest(spark: SparkSession, folder: str, raw_table: str, audit_table: str, checkpoint: str,
