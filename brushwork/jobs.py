@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from brushwork.functions.joins import with_dimension_name
 from brushwork.operators import cleaning, clients, files, history, quality, reports, stats, tables
 from brushwork.operators.cleaning import LATEST_ROWS_SQL
 from brushwork.plans.refresh import REFRESHED_ROWS_SQL, refreshed_estimates
@@ -250,6 +251,14 @@ def status_transitions(spark, base):
     return history.status_transitions(estimate_history(spark, base))
 
 
+def estimate_age_at_issue(spark, base):
+    ages = history.age_at_issue(estimate_history(spark, base), _refreshed(spark, base))
+    named = with_dimension_name(ages, "lead_source_id", _dim(spark, base, "lead_sources"), "lead_source")
+    return named.select(
+        "lead_source_id", "lead_source", "issued_estimates", "dated_estimates", "avg_days", "min_days", "max_days"
+    )
+
+
 def estimate_version_conflicts(spark, base):
     return history.estimate_version_conflicts(_clean(spark, base))
 
@@ -593,6 +602,20 @@ WHERE version > 1 AND from_status IS DISTINCT FROM status
 GROUP BY from_status, status
 """
 
+ESTIMATE_AGE_AT_ISSUE_SQL = f"""
+WITH first AS (
+  SELECT document_id, CAST(valid_from AS DATE) - estimate_date AS days
+  FROM ({ESTIMATE_HISTORY_SQL}) h WHERE status = 'issued'
+  QUALIFY row_number() OVER (PARTITION BY document_id ORDER BY version) = 1),
+g AS (
+  SELECT r.lead_source_id, COUNT(*) AS issued_estimates, COUNT(days) AS dated_estimates,
+         AVG(days) AS avg_days, CAST(MIN(days) AS INTEGER) AS min_days, CAST(MAX(days) AS INTEGER) AS max_days
+  FROM first f LEFT JOIN {_REFRESHED} r ON r.document_id = f.document_id GROUP BY r.lead_source_id)
+SELECT lead_source_id, {_label_sql('lead_source_id', 'lead_sources')} AS lead_source,
+       issued_estimates, dated_estimates, avg_days, min_days, max_days
+FROM g
+"""
+
 AMOUNT_OUTLIERS_BY_SOURCE_SQL = f"""
 WITH issued AS (SELECT document_id, lead_source_id, amount FROM {_REFRESHED} r WHERE status = 'issued' AND amount IS NOT NULL),
 med AS (SELECT lead_source_id, quantile_cont(CAST(amount AS DOUBLE), 0.5) AS median FROM issued GROUP BY lead_source_id),

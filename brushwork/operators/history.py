@@ -63,3 +63,33 @@ def estimate_version_conflicts(clean: DataFrame) -> DataFrame:
         )
         .filter(F.col("versions") >= 2)
     )
+
+
+def age_at_issue(history: DataFrame, attribution: DataFrame) -> DataFrame:
+    """Days from estimate_date to the load that first showed each estimate as issued, per lead source.
+
+    The first version with status 'issued' gives the day (valid_from as a UTC
+    date) and the estimate_date that version carried. `attribution` holds one
+    (document_id, lead_source_id) per estimate; estimates it lacks count as
+    unattributed. Negative ages (estimate dated after the load) are kept, as
+    they point at bad dates. Output per lead_source_id: issued_estimates,
+    dated_estimates (with an estimate_date), avg_days, min_days, max_days.
+    """
+    first = (
+        history.filter(F.col("status") == "issued")
+        .groupBy("document_id")
+        .agg(F.min(F.struct("version", "valid_from", "estimate_date")).alias("_f"))
+        .select("document_id", F.datediff(F.to_date("_f.valid_from"), F.col("_f.estimate_date")).alias("days"))
+    )
+    sources = attribution.select("document_id", "lead_source_id")
+    return (
+        first.join(sources, "document_id", "left")
+        .groupBy("lead_source_id")
+        .agg(
+            F.count(F.lit(1)).alias("issued_estimates"),
+            F.count("days").alias("dated_estimates"),
+            F.avg("days").alias("avg_days"),
+            F.min("days").alias("min_days"),
+            F.max("days").alias("max_days"),
+        )
+    )
