@@ -21,8 +21,17 @@ def estimate_history(clean: DataFrame) -> DataFrame:
     NULLs first. A row starts a version when its content differs (NULL-safe)
     from the row before; only those rows are kept, numbered, and given the
     next version's start as their end.
+
+    Exact repeats (same estimate, batch, file and content) always fall in one
+    version, so they are collapsed first by an aggregate that combines map-side.
+    An estimate loaded very many times then reaches the window with one row per
+    distinct (batch, file, content), not one per load.
     """
-    rows = clean.filter(F.col("document_id").isNotNull())
+    rows = (
+        clean.filter(F.col("document_id").isNotNull())
+        .groupBy("document_id", "batch_id", "source_file", *CONTENT_COLUMNS)
+        .agg(F.min("loaded_at").alias("loaded_at"))
+    )
     order = [F.col("batch_id"), F.col("source_file")] + [F.col(c).asc_nulls_first() for c in CONTENT_COLUMNS]
     w = Window.partitionBy("document_id").orderBy(*order)
     same = F.lit(True)

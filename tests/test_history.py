@@ -72,3 +72,16 @@ def test_age_at_issue_matches_a_by_hand_count(spark):
     }
     assert got == want
     assert got[None][3] < 0
+
+
+def test_hot_estimate_is_collapsed_before_the_window(spark):
+    # One estimate carries a third of all rows: 3 loads of 400 exact copies each, the middle one issued.
+    hot = [_row(7, "issued" if b == 2 else "draft", b) for b in (1, 2, 3) for _ in range(400)]
+    cold = [_row(1000 + i, "draft", 1 + i % 3) for i in range(2400)]
+    clean = spark.createDataFrame(hot + cold, SCHEMA)
+    out = history.estimate_history(clean)
+    got = [(r.version, r.status) for r in out.filter("document_id = 7").orderBy("version").collect()]
+    assert got == [(1, "draft"), (2, "issued"), (3, "draft")]
+    assert out.count() == 3 + 2400
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Window") < plan.index("HashAggregate")
