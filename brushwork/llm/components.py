@@ -1,0 +1,36 @@
+"""Connected components of a graph given by its edges."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from brushwork.llm.storage import stored
+
+
+def connected(edges: DataFrame) -> DataFrame:
+    """The smallest member of each node's component: node and component, for nodes with an edge.
+
+    `edges` has columns a and b. Every round links each node's larger
+    neighbours, then its smaller ones, to the smallest node around it, which
+    ends with one star per component after a number of rounds that grows with
+    the logarithm of its size. Each round's edges are written and read again.
+    """
+    edges = stored(_ordered(edges), "edges")
+    before = None
+    while (now := edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()) != before:
+        before = now
+        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        smallest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
+        large = both.where("b > a").join(smallest, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        large = _ordered(large)
+        smallest = large.groupBy("a").agg(F.min("b").alias("least"))
+        small = large.join(smallest, "a").select(F.explode(F.array(F.struct("a", F.col("least").alias("b")), F.struct(F.col("b").alias("a"), F.col("least").alias("b")))).alias("edge"))
+        edges = stored(_ordered(small.select("edge.*")), "edges")
+    roots = edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)
+
+
+def _ordered(edges: DataFrame) -> DataFrame:
+    """Distinct edges with the larger node first, without loops."""
+    return edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()

@@ -1,0 +1,18 @@
+"""Reading corpus tables and keeping intermediate ones in the cluster's shared folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from brushwork.session import fresh_dir
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write `df` as Parquet to a new shared folder and return it read from there.
+
+    Later steps read the written rows instead of recomputing them, whichever
+    executors are lost meanwhile, and the planner knows the table's size.
+    """
+    path = fresh_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
