@@ -122,8 +122,9 @@ class Encoder:
     def forget(self) -> None:
         self.known: dict[str, int] = {}
         self.ids, self.starts, self.sizes = np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        # A space marks special tokens apart from runs that merely look like one once lower-cased.
         for mark, i in self.model.special.items():
-            self.remember([mark], np.array([i]), np.array([1]))
+            self.remember([" " + mark], np.array([i]), np.array([1]))
 
     def remember(self, runs: list[str], ids: np.ndarray, sizes: np.ndarray) -> None:
         self.known.update(zip(runs, range(len(self.known), len(self.known) + len(runs))))
@@ -144,7 +145,7 @@ class Encoder:
             return []
         if self.marks and self.marks.search(text):
             parts = self.marks.split(text)
-            return [r for k, p in enumerate(parts) for r in ([p] if k % 2 else self.plain(p))]
+            return [r for k, p in enumerate(parts) for r in ([" " + p] if k % 2 else self.plain(p))]
         return self.plain(text)
 
     def plain(self, text: str) -> list[str]:
