@@ -123,13 +123,15 @@ def _link(threshold: float):
     Each text is compared with a few leaders. If x and y are similar and x is
     as close to a leader, y is within twice that distance of it. So texts are
     linked to leaders up to twice the distance, and one that is close to no
-    leader becomes a leader itself. A bucket is read in pieces; only its
-    leaders are kept.
+    leader becomes a leader itself. A text has an edge to the first leader
+    near it; where it is near others as well, those leaders are joined, once.
+    So edges grow with the texts of a bucket. A bucket is read in pieces; only
+    its leaders are kept.
     """
     near, close = least_matches(2 * threshold - 1), threshold + (1 - threshold) / 4
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, leaders = None, []
+        key, leaders, group = None, [], []
         for batch in batches:
             edges = []
             buckets, nodes = batch.column(0).to_numpy(), batch.column(1).to_numpy()
@@ -137,17 +139,24 @@ def _link(threshold: float):
             begins = np.flatnonzero(np.append(True, buckets[1:] != buckets[:-1]))
             for a, b in zip(begins, np.append(begins[1:], len(buckets))):
                 if buckets[a] != key:
-                    key, leaders = buckets[a], []
-                waiting = np.ones(b - a, bool)
+                    key, leaders, group = buckets[a], [], []
+                waiting, home = np.ones(b - a, bool), np.full(b - a, -1)
                 met = 0
                 while met < len(leaders) or waiting.any():
                     if met == len(leaders):
                         first = int(np.argmax(waiting))
                         leaders.append((nodes[a + first], signed[a + first]))
+                        group.append(met)
                         waiting[first] = False
                     node, signature = leaders[met]
                     found = candidates(signature, signed[a:b], near)
-                    edges += [(node, other) for other in nodes[a + found] if other != node]
+                    for other in np.unique(home[found[home[found] >= 0]]):
+                        if group[other] != group[met]:
+                            edges.append((leaders[other][0], node))
+                            group = [group[other] if g == group[met] else g for g in group]
+                    new = found[home[found] < 0]
+                    home[new] = met
+                    edges += [(node, other) for other in nodes[a + new] if other != node]
                     waiting[found[(signed[a + found] == signature).mean(axis=1) >= close]] = False
                     met += 1
             if edges:
