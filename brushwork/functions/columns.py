@@ -55,7 +55,7 @@ def blank_to_null(c: Column) -> Column:
 
 def iso_date(c: Column) -> Column:
     """A real `yyyy-MM-dd` date, else NULL."""
-    return F.when(c.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(c, "yyyy-MM-dd"))
+    return F.when(c.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}\\z"), F.try_to_date(c, "yyyy-MM-dd"))
 
 
 def month_of(c: Column) -> Column:

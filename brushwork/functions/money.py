@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from brushwork.functions.columns import strip_ws
 
 _NUMBER = "\\$?([0-9]{1,3}(,[0-9]{3})+|[0-9]+)(\\.[0-9]{1,2})?"
-MONEY_PATTERN = f"^(-?{_NUMBER}|\\({_NUMBER}\\))$"
+MONEY_PATTERN = f"^(-?{_NUMBER}|\\({_NUMBER}\\))\\z"
 MONEY_TYPE = "decimal(18,2)"
 
 

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from brushwork.functions.joins import with_dimension_name
 from brushwork.operators import cleaning, clients, files, history, quality, reports, stats, tables
 from brushwork.operators.cleaning import LATEST_ROWS_SQL
-from brushwork.plans.refresh import REFRESHED_ROWS_SQL, refreshed_estimates
-from brushwork.session import fresh_dir, read_table, spread
+from brushwork.plans.refresh import REFRESHED_ROWS_SQL, read_current, refreshed_estimates, run_refresh
+from brushwork.session import fresh_dir, read_table
 
 DEFAULT_AS_OF_SEQ = 4500
 DEFAULT_AS_OF_DATE = "2026-06-01"
@@ -20,7 +20,7 @@ DEFAULT_LAG_DAYS = 2
 
 
 def _raw(spark: SparkSession, base: str) -> DataFrame:
-    return spread(read_table(spark, base, "raw_estimates"))
+    return read_table(spark, base, "raw_estimates")
 
 
 def _refreshed(spark: SparkSession, base: str) -> DataFrame:
@@ -66,9 +66,10 @@ def _base_snapshot(spark, base):
 
 
 def apply_estimate_changes(spark, base):
-    """The new snapshot, written to a new folder and read back from it."""
-    new = tables.apply_changes(_base_snapshot(spark, base), read_table(spark, base, "estimate_changes"))
-    return tables.write_snapshot(spark, new, fresh_dir(spark, "estimate-snapshot"))
+    """The new snapshot, written to a new folder and read back from it; refused changes are written beside it."""
+    changes, folder = read_table(spark, base, "estimate_changes"), fresh_dir(spark, "estimate-snapshot")
+    quality.change_feed_errors(changes).write.parquet(f"{folder}/refused_changes")
+    return tables.write_snapshot(spark, tables.apply_changes(_base_snapshot(spark, base), changes), f"{folder}/estimates")
 
 
 def estimates_as_of_seq(spark, base, as_of_seq: int = DEFAULT_AS_OF_SEQ):
@@ -79,8 +80,12 @@ def tag_estimates(spark, base):
     return _refreshed(spark, base)
 
 
-def refresh_clean_estimates(spark, base):
-    return _refreshed(spark, base)
+def refresh_clean_estimates(spark, base, table_root: str | None = None):
+    """Run the nightly refresh under `table_root` (a new folder if None) and return the table that is then current."""
+    root = table_root or fresh_dir(spark, "estimates")
+    tags, people, sources = (read_table(spark, base, t) for t in ("estimate_tags", "sales_people", "lead_sources"))
+    run_refresh(spark, _raw(spark, base), tags, people, sources, root)
+    return read_current(spark, root)
 
 
 # Checks
@@ -629,14 +634,9 @@ WHERE score > 3.5
 """
 
 SPEND_RESPONSE_FIT_SQL = f"""
-SELECT lead_source_id, months, slope, (sy - slope * sx) / months AS intercept,
-       CASE WHEN cyy > 0 THEN (cxy * cxy) / (cxx * cyy) END AS r2
-FROM (SELECT *, cxy / cxx AS slope FROM (
-  SELECT lead_source_id, COUNT(*) AS months, SUM(x) AS sx, SUM(y) AS sy,
-         SUM(x * x) - SUM(x) * SUM(x) / COUNT(*) AS cxx, SUM(y * y) - SUM(y) * SUM(y) / COUNT(*) AS cyy,
-         SUM(x * y) - SUM(x) * SUM(y) / COUNT(*) AS cxy, MIN(x) AS xmin, MAX(x) AS xmax
-  FROM (SELECT lead_source_id, CAST(spend AS DOUBLE) AS x, CAST(issued_value AS DOUBLE) AS y
-        FROM ({MONTHLY_MARKETING_ROI_SQL}) m WHERE lead_source_id IS NOT NULL) p
-  GROUP BY lead_source_id) s
-  WHERE months >= 3 AND xmax > xmin) f
+SELECT lead_source_id, COUNT(*) AS months, regr_slope(y, x) AS slope, regr_intercept(y, x) AS intercept,
+       CASE WHEN MAX(y) > MIN(y) THEN corr(y, x) ** 2 END AS r2
+FROM (SELECT lead_source_id, CAST(spend AS DOUBLE) AS x, CAST(issued_value AS DOUBLE) AS y
+      FROM ({MONTHLY_MARKETING_ROI_SQL}) m WHERE lead_source_id IS NOT NULL) p
+GROUP BY lead_source_id HAVING COUNT(*) >= 3 AND MAX(x) > MIN(x)
 """

@@ -49,13 +49,14 @@ def parse_currency(raw: DataFrame, column: str = "estimate_amount") -> DataFrame
     )
 
 
-def _parsed(raw: DataFrame) -> DataFrame:
-    """Raw rows after null markers, with typed values and the first failing field."""
-    nulled = normalize_null_tokens(raw.select(*RAW_COLUMNS))
-    t = {c: blank_to_null(F.col(c)) for c in RAW_TEXT_COLUMNS}
-    doc_ok = t["document_id"].rlike("^[0-9]{1,18}$")
+def _typed_cells(raw: DataFrame) -> tuple[dict[str, Column], Column]:
+    """Typed values of a raw row's text cells, and its reject reason (NULL if it has none).
+
+    They are plain expressions, so a query reads only the columns that it uses.
+    """
+    t = {c: blank_to_null(null_if_token(F.col(c))) for c in RAW_TEXT_COLUMNS}
     typed = {
-        "document_id": F.when(doc_ok, t["document_id"].cast("bigint")),
+        "document_id": F.when(t["document_id"].rlike("^[0-9]{1,18}\\z"), t["document_id"].try_cast("bigint")),
         "client_name": t["client_name"],
         "expires_date": iso_date(t["expires_date"]),
         "status": F.lower(t["status"]),
@@ -72,55 +73,46 @@ def _parsed(raw: DataFrame) -> DataFrame:
         .when(bad(t["estimate_amount"], typed["amount"]), F.lit(REJECT_REASONS[2]))
         .when(bad(t["estimate_date"], typed["estimate_date"]), F.lit(REJECT_REASONS[3]))
     )
-    # Compute from the null-marked cells, keeping them for the reject output.
-    # The row is built inside a generator so that the optimizer cannot copy
-    # the parsing into the filters that follow: each cell is parsed once.
-    row = F.struct(
-        *[F.col(c).alias(f"_raw_{c}") for c in RAW_COLUMNS],
+    return typed, reason
+
+
+def clean_estimates(raw: DataFrame) -> DataFrame:
+    """Typed estimate rows whose id, dates and amount parse; repeats kept."""
+    typed, reason = _typed_cells(raw)
+    return raw.filter(reason.isNull()).select(
         *[v.alias(k) for k, v in typed.items()],
         F.col("sales_person_id").cast("int").alias("sales_person_id"),
         F.col("lead_source_id").cast("int").alias("lead_source_id"),
-        F.col("source_file"),
+        "source_file",
         F.col("batch_id").cast("bigint").alias("batch_id"),
-        F.col("loaded_at"),
-        reason.alias("reason"),
+        "loaded_at",
     )
-    return nulled.select(F.inline(F.array(row)))
-
-
-def clean_estimates(raw: DataFrame) -> DataFrame:
-    """Typed estimate rows whose id, dates and amount parse; repeats kept."""
-    return _parsed(raw).filter(F.col("reason").isNull()).select(*CLEAN_COLUMNS)
 
 
 def rejected_estimates(raw: DataFrame) -> DataFrame:
     """Raw rows (after null markers) that clean_estimates refuses, with the first failing field."""
-    return _parsed(raw).filter(F.col("reason").isNotNull()).select(
-        *[F.col(f"_raw_{c}").alias(c) for c in RAW_COLUMNS], "reason"
-    )
+    _, reason = _typed_cells(raw)
+    refused = raw.select(*RAW_COLUMNS, reason.alias("reason")).filter(F.col("reason").isNotNull())
+    return normalize_null_tokens(refused)
 
 
-def latest_estimates(clean: DataFrame) -> DataFrame:
-    """The newest clean row per document id; rows without an id pass through.
+def newest_per_id(clean: DataFrame) -> DataFrame:
+    """The newest clean row of each document id; rows without an id are left out.
 
     Newest means the highest batch_id, then source_file, then the remaining
     columns, all descending with NULLs last. That is exactly the maximum of a
     struct in Spark's ordering (NULL sorts lowest), so the job is one
     aggregation with a map-side partial max rather than a window sort.
-    Rows without an id are grouped by their whole content in the same
-    aggregation and given back as many times as they occur, so the input is
-    read once and no NULL-id group lands in a single task.
     """
     rest = [c for c in CLEAN_COLUMNS if c not in ("document_id", "batch_id", "source_file")]
-    order = ["batch_id", "source_file"] + rest
-    no_id = F.col("document_id").isNull()
-    content = F.when(no_id, F.struct(*order))
-    grouped = clean.groupBy("document_id", content.alias("_content")).agg(
-        F.max(F.struct(*order)).alias("_top"), F.count(F.lit(1)).alias("_n")
-    )
-    copies = F.when(F.col("document_id").isNull(), F.col("_n")).otherwise(F.lit(1))
-    out = grouped.select("document_id", F.explode(F.array_repeat("_top", copies.cast("int"))).alias("_top"))
-    return out.select("document_id", *[F.col(f"_top.{c}").alias(c) for c in order]).select(*CLEAN_COLUMNS)
+    newest = F.max(F.struct("batch_id", "source_file", *rest)).alias("_top")
+    grouped = clean.filter(F.col("document_id").isNotNull()).groupBy("document_id").agg(newest)
+    return grouped.select("document_id", "_top.*").select(*CLEAN_COLUMNS)
+
+
+def latest_estimates(clean: DataFrame) -> DataFrame:
+    """The newest clean row per document id; rows without an id pass through as they are, unshuffled."""
+    return newest_per_id(clean).unionByName(clean.filter(F.col("document_id").isNull()).select(*CLEAN_COLUMNS))
 
 
 # Reference SQL (DuckDB) for the typed rows of clean_estimates and its rejects,

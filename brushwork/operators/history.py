@@ -19,7 +19,7 @@ def estimate_history(clean: DataFrame) -> DataFrame:
 
     Rows are ordered by batch_id, source_file, then content ascending with
     NULLs first. A row starts a version when its content differs (NULL-safe)
-    from the row before; only those rows are kept, numbered, and given the
+    from the row before, or when there is none; only those rows are kept, numbered, and given the
     next version's start as their end.
 
     Exact repeats (same estimate, batch, file and content) always fall in one
@@ -34,10 +34,10 @@ def estimate_history(clean: DataFrame) -> DataFrame:
     )
     order = [F.col("batch_id"), F.col("source_file")] + [F.col(c).asc_nulls_first() for c in CONTENT_COLUMNS]
     w = Window.partitionBy("document_id").orderBy(*order)
-    same = F.lit(True)
+    same = F.row_number().over(w) > 1
     for c in CONTENT_COLUMNS:
         same = same & F.col(c).eqNullSafe(F.lag(c).over(w))
-    starts = rows.withColumn("_start", F.coalesce(~same, F.lit(True))).filter("_start")
+    starts = rows.withColumn("_start", ~same).filter("_start")
     v = Window.partitionBy("document_id").orderBy(*order)
     return starts.select(
         "document_id",

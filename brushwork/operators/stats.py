@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from brushwork.functions.joins import bounded_broadcast
 from brushwork.session import cut_lineage
 
-AMOUNT_TYPE = "decimal(18,2)"
 MAD_SCALE = 1.4826
 OUTLIER_SCORE = 3.5
 
@@ -26,14 +26,18 @@ def approx_amount_quantiles(clean: DataFrame, accuracy: int = 10_000) -> DataFra
     """Exact group size and approximate p50, p90, p99 of issued amounts per lead source.
 
     percentile_approx keeps a bounded sketch per group and merges sketches
-    across tasks; each answer is an amount present in the group, with rank
-    error at most n / accuracy.
+    across tasks, with a rank error of at most n / accuracy. It answers in
+    doubles, which cannot hold every large amount, so a second pass looks up
+    the stored amount behind each answer.
     """
-    q = F.percentile_approx("amount", [0.5, 0.9, 0.99], accuracy)
-    s = _issued_amounts(clean).groupBy("lead_source_id").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
-    return s.select(
-        "lead_source_id", "n",
-        *[F.col("_q")[i].cast(AMOUNT_TYPE).alias(name) for i, name in enumerate(["p50", "p90", "p99"])],
+    issued = cut_lineage(_issued_amounts(clean).select("lead_source_id", "amount", F.col("amount").cast("double").alias("_x")))
+    sketch = F.percentile_approx("_x", [0.5, 0.9, 0.99], accuracy).alias("_q")
+    groups = issued.groupBy("lead_source_id").agg(F.count(F.lit(1)).alias("n"), sketch)
+    groups = bounded_broadcast(cut_lineage(groups.withColumnRenamed("lead_source_id", "_s")))
+    stored = issued.join(groups, F.col("lead_source_id").eqNullSafe(F.col("_s")) & F.array_contains("_q", F.col("_x")))
+    names = ("p50", "p90", "p99")
+    return stored.groupBy("lead_source_id", "n").agg(
+        *[F.min(F.when(F.col("_x") == F.col("_q")[i], F.col("amount"))).alias(name) for i, name in enumerate(names)]
     )
 
 
@@ -92,14 +96,14 @@ def amount_outliers_by_source(clean: DataFrame) -> DataFrame:
     cents (the median of an even group may end in half a cent). No group is
     ever gathered into one task.
     """
-    rows = _issued_amounts(clean).withColumn(
-        "_key", (F.col("amount") * 100).cast("long") + F.lit(CENTS_OFFSET)
-    )
+    rows = cut_lineage(_issued_amounts(clean).select(
+        "document_id", "lead_source_id", "amount", ((F.col("amount") * 100).cast("long") + F.lit(CENTS_OFFSET)).alias("_key")
+    ))
     mid = exact_middle_keys(rows, "lead_source_id", "_key").select(
         F.col("lead_source_id").alias("_s"),
         (F.col("lo") + F.col("hi") - F.lit(2 * CENTS_OFFSET)).alias("_median2"),
     )
-    dev = rows.join(mid, rows["lead_source_id"].eqNullSafe(mid["_s"])).select(
+    dev = rows.join(bounded_broadcast(mid), rows["lead_source_id"].eqNullSafe(mid["_s"])).select(
         "document_id", "lead_source_id", "amount",
         (F.col("_median2") / 200.0).alias("median"),
         F.abs(F.col("_key") * 2 - F.lit(2 * CENTS_OFFSET) - F.col("_median2")).alias("_dev2"),
@@ -108,7 +112,7 @@ def amount_outliers_by_source(clean: DataFrame) -> DataFrame:
         F.col("lead_source_id").alias("_s"),
         ((F.col("lo") + F.col("hi")) / 400.0).alias("mad"),
     )
-    scored = dev.join(spread_mid, dev["lead_source_id"].eqNullSafe(spread_mid["_s"]))
+    scored = dev.join(bounded_broadcast(spread_mid), dev["lead_source_id"].eqNullSafe(spread_mid["_s"]))
     scored = scored.filter(F.col("mad") > 0).withColumn(
         "score", (F.col("_dev2") / 200.0) / (F.lit(MAD_SCALE) * F.col("mad"))
     )
@@ -120,27 +124,18 @@ def amount_outliers_by_source(clean: DataFrame) -> DataFrame:
 def spend_response_fit(monthly_roi: DataFrame, min_months: int = 3) -> DataFrame:
     """Least-squares line of monthly issued value on monthly spend, per lead source.
 
-    Built from the sufficient sums (n, Σx, Σy, Σxy, Σx², Σy²), so each source
-    is a single partial aggregation however many months it has.
+    The regression aggregates keep centred moments, so nearly equal large
+    spends lose no precision, and each source is a single partial aggregation
+    however many months it has. r2 is NULL where the issued value never changes.
     """
-    x = F.col("spend").cast("double")
-    y = F.col("issued_value").cast("double")
-    s = monthly_roi.filter(F.col("lead_source_id").isNotNull()).groupBy("lead_source_id").agg(
-        F.count(F.lit(1)).alias("months"),
-        F.sum(x).alias("sx"), F.sum(y).alias("sy"), F.sum(x * x).alias("sxx"),
-        F.sum(y * y).alias("syy"), F.sum(x * y).alias("sxy"),
-        F.min(x).alias("xmin"), F.max(x).alias("xmax"),
+    rows = monthly_roi.filter(F.col("lead_source_id").isNotNull()).select(
+        "lead_source_id", F.col("spend").cast("double").alias("x"), F.col("issued_value").cast("double").alias("y")
     )
-    n = F.col("months").cast("double")
-    cxx = F.col("sxx") - F.col("sx") * F.col("sx") / n
-    cyy = F.col("syy") - F.col("sy") * F.col("sy") / n
-    cxy = F.col("sxy") - F.col("sx") * F.col("sy") / n
-    slope = cxy / cxx
-    fit = s.filter((F.col("months") >= min_months) & (F.col("xmax") > F.col("xmin")))
-    return fit.select(
-        "lead_source_id",
-        "months",
-        slope.alias("slope"),
-        ((F.col("sy") - slope * F.col("sx")) / n).alias("intercept"),
-        F.when(cyy > 0, (cxy * cxy) / (cxx * cyy)).alias("r2"),
+    fit = rows.groupBy("lead_source_id").agg(
+        F.count(F.lit(1)).alias("months"),
+        F.regr_slope("y", "x").alias("slope"),
+        F.regr_intercept("y", "x").alias("intercept"),
+        F.when(F.max("y") > F.min("y"), F.regr_r2("y", "x")).alias("r2"),
+        (F.max("x") > F.min("x")).alias("_varies"),
     )
+    return fit.filter((F.col("months") >= min_months) & F.col("_varies")).drop("_varies")

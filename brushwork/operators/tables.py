@@ -18,10 +18,10 @@ CHANGE_OPS = ("upsert", "delete")
 
 
 def usable_changes(changes: DataFrame) -> DataFrame:
-    """Changes that may be applied: non-NULL key and a (key, seq) pair held by no other change."""
+    """Changes that may be applied: non-NULL key, known op, and a (key, seq) pair held by no other change."""
     from brushwork.operators.quality import repeated_change_pairs
 
-    keyed = changes.filter(F.col("document_id").isNotNull())
+    keyed = changes.filter(F.col("document_id").isNotNull() & F.col("op").isin(*CHANGE_OPS))
     return keyed.join(repeated_change_pairs(changes), ["document_id", "seq"], "left_anti")
 
 

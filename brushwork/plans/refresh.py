@@ -11,17 +11,18 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from brushwork.operators.cleaning import LATEST_ROWS_SQL, clean_estimates, latest_estimates, rejected_estimates
+from brushwork.operators.cleaning import LATEST_ROWS_SQL, clean_estimates, newest_per_id, rejected_estimates
 from brushwork.operators.quality import check_foreign_key_tags
 from brushwork.operators.tables import tag_estimates
 
-CURRENT_POINTER = "_CURRENT"
+VERSION_LOG = "versions"
 
 
 def refreshed_estimates(raw: DataFrame, tags: DataFrame) -> DataFrame:
     """One clean, newest, tagged row per non-NULL document id (lazy)."""
-    return tag_estimates(latest_estimates(clean_estimates(raw)), tags)
+    return tag_estimates(newest_per_id(clean_estimates(raw)), tags)
 
 
 def run_refresh(
@@ -34,35 +35,33 @@ def run_refresh(
 ) -> str:
     """Write a new version of the clean table, its rejects and tag violations; return its folder.
 
-    Every output lands in `<table_root>/v-<id>/`; the pointer file
-    `<table_root>/_CURRENT` is replaced last, so a failed run leaves the
-    previous version current.
+    Every output lands in `<table_root>/v-<id>/`. The version becomes current
+    last, so a failed run leaves the previous one current and whole.
     """
     version = os.path.join(table_root, f"v-{uuid.uuid4().hex[:12]}")
     refreshed_estimates(raw, tags).write.parquet(os.path.join(version, "clean_estimates"))
     rejected_estimates(raw).write.parquet(os.path.join(version, "rejected_estimates"))
+    # A tag may name any clean estimate; the refreshed table has one row for each.
     clean = spark.read.parquet(os.path.join(version, "clean_estimates"))
     check_foreign_key_tags(tags, clean, people, sources).write.parquet(os.path.join(version, "tag_violations"))
-    _replace_pointer(spark, table_root, version)
+    _make_current(spark, table_root, version)
     return version
 
 
-def current_version(spark: SparkSession, table_root: str) -> str:
-    """The folder of the current version of a refreshed table."""
-    return spark.read.text(os.path.join(table_root, CURRENT_POINTER)).first()[0]
-
+def _make_current(spark: SparkSession, table_root: str, version: str) -> None:
+    """Add a row to the log of current versions, whose file appears whole or not at all."""
+    row = spark.range(1, numPartitions=1).select(F.lit(version).alias("version"), F.current_timestamp().alias("since"))
+    row.write.mode("append").parquet(os.path.join(table_root, VERSION_LOG))
 
-def _replace_pointer(spark: SparkSession, table_root: str, version: str) -> None:
-    # A one-line text table, rewritten in full: the commit point of the refresh.
-    spark.createDataFrame([(version,)], "value string").coalesce(1).write.mode("overwrite").text(
-        os.path.join(table_root, CURRENT_POINTER)
-    )
 
+def current_version(spark: SparkSession, table_root: str) -> str:
+    """The folder of the current version of a refreshed table."""
+    return spark.read.parquet(os.path.join(table_root, VERSION_LOG)).agg(F.max_by("version", "since")).first()[0]
 
-def read_current(spark: SparkSession, table_root: str) -> DataFrame:
-    """The current clean estimate table."""
-    return spark.read.parquet(os.path.join(current_version(spark, table_root), "clean_estimates"))
 
+def read_current(spark: SparkSession, table_root: str, table: str = "clean_estimates") -> DataFrame:
+    """The current clean estimate table, or its `rejected_estimates` or `tag_violations`."""
+    return spark.read.parquet(os.path.join(current_version(spark, table_root), table))
 
 
 # Reference SQL (DuckDB) for the refreshed table, over views raw_estimates and estimate_tags.

@@ -7,7 +7,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # Tables of the estimate domain, each stored as `<name>.parquet` under one folder.
 TABLES = (
@@ -44,21 +43,6 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(base_dir, f"{name}.parquet"))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a table that scans in fewer partitions than the cluster has cores.
-
-    A table kept in a few large files with few row groups is read by as many
-    tasks as it has row groups, which leaves cores idle for the per-row
-    parsing that follows. Such input is hash-partitioned over all columns,
-    which is deterministic, so a retried task gets the same rows. Input that
-    already scans in enough partitions is returned unchanged, with no shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, F.xxhash64(*df.columns))
-
-
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for intermediate tables and stream checkpoints.
 

@@ -100,3 +100,41 @@ def test_refresh_matches_reference_sql_on_stored_tables(spark, data_dir, scratch
     got = _norm(tuple(r) for r in refresh.refreshed_estimates(raw, tags).collect())
     want = _norm(con.execute(refresh.REFRESHED_ROWS_SQL).fetchall())
     assert got == want
+
+
+def test_refresh_switches_versions_last(spark, raw, scratch, monkeypatch):
+    tags = spark.createDataFrame([(2544, 7, None, T), (99, 1, None, T)], "document_id bigint, sales_person_id int, lead_source_id int, tagged_at timestamp")
+    people = spark.createDataFrame([(1, "Sam")], "id int, name string")
+    sources = spark.createDataFrame([(2, "Web")], "id int, name string")
+
+    def run(rows):
+        return refresh.run_refresh(spark, rows, tags, people, sources, scratch)
+
+    first = run(raw)
+    table = sorted(map(tuple, refresh.read_current(spark, scratch).collect()))
+    assert {r[0]: r[6] for r in table} == {2544: 7, 2545: None, 2550: None}
+    assert refresh.read_current(spark, scratch, "rejected_estimates").count() == 4
+    assert refresh.read_current(spark, scratch, "tag_violations").count() > 0
+    monkeypatch.setattr(refresh, "check_foreign_key_tags", lambda *tables: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        run(raw.limit(1))
+    assert refresh.current_version(spark, scratch) == first
+    monkeypatch.undo()
+    assert run(raw) == refresh.current_version(spark, scratch) != first
+    assert sorted(map(tuple, refresh.read_current(spark, scratch).collect())) == table
+
+
+def test_ids_and_values_end_where_their_text_ends(spark):
+    # Line separators after a value, which the regular expression `$` would overlook.
+    odd = [(f"12{end}", "Ann", None, "issued", "$1", None, None, None, "a.csv", 1, T) for end in ("\u2028", "\u0085")]
+    odd += [("13", "Ann", None, "issued", "$1\u2028", "2024-01-01\u0085", None, None, "a.csv", 1, T)]
+    raw = spark.createDataFrame(odd, RAW_SCHEMA)
+    assert cleaning.clean_estimates(raw).count() == 0
+    assert sorted(r.reason for r in cleaning.rejected_estimates(raw).collect()) == ["bad_amount", "bad_document_id", "bad_document_id"]
+
+
+def test_only_used_columns_are_read(spark, raw, scratch):
+    raw.write.parquet(f"{scratch}/raw")
+    clean = cleaning.clean_estimates(spark.read.parquet(f"{scratch}/raw")).select("document_id")
+    read = clean._jdf.queryExecution().executedPlan().toString().split("ReadSchema:")[1]
+    assert "client_name" not in read and "source_file" not in read and "document_id" in read

@@ -85,3 +85,11 @@ def test_hot_estimate_is_collapsed_before_the_window(spark):
     assert out.count() == 3 + 2400
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert plan.index("Window") < plan.index("HashAggregate")
+
+
+def test_a_first_version_may_hold_nulls_only(spark):
+    blank = [(8, None, None, None, None, None, None, 1, f"f{b}.csv", b, dt.datetime(2024, 1, b)) for b in (1, 2)]
+    only = [(9, None, None, None, None, None, None, 1, "f1.csv", 1, dt.datetime(2024, 1, 1))]
+    versions = history.estimate_history(spark.createDataFrame([*blank, _row(8, "issued", 3), *only], SCHEMA))
+    assert {(r.document_id, r.version): r.status for r in versions.collect()} == {(8, 1): None, (8, 2): "issued", (9, 1): None}
+    assert [tuple(r) for r in history.status_transitions(versions).collect()] == [(None, "issued", 1, 1)]

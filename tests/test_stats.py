@@ -6,7 +6,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from brushwork.operators.stats import CENTS_OFFSET, amount_outliers_by_source, exact_middle_keys
+from brushwork.operators.stats import CENTS_OFFSET, amount_outliers_by_source, approx_amount_quantiles, exact_middle_keys, spend_response_fit
 
 
 def _middle(values):
@@ -68,3 +68,26 @@ def test_offset_covers_amount_range(spark):
     df = spark.createDataFrame([(Decimal("-9999999999999999.99"),), (Decimal("9999999999999999.99"),)], "a decimal(18,2)")
     keys = [r[0] for r in df.select(((F.col("a") * 100).cast("long") + F.lit(CENTS_OFFSET)).alias("k")).collect()]
     assert all(0 <= k < (1 << 63) for k in keys)
+
+
+def test_quantiles_are_stored_amounts_up_to_the_type_limit(spark):
+    amounts = {1: ["900719925474099.33"], 2: ["9999999999999999.99"], None: ["1.00", "2.00", "3.00"]}
+    rows = [(s, "issued", Decimal(a)) for s, values in amounts.items() for a in values]
+    clean = spark.createDataFrame(rows, "lead_source_id int, status string, amount decimal(18,2)")
+    got = {r.lead_source_id: (r.n, r.p50, r.p99) for r in approx_amount_quantiles(clean).collect()}
+    assert got == {
+        1: (1, Decimal("900719925474099.33"), Decimal("900719925474099.33")),
+        2: (1, Decimal("9999999999999999.99"), Decimal("9999999999999999.99")),
+        None: (3, Decimal("2.00"), Decimal("3.00")),
+    }
+
+
+def test_fit_of_nearly_equal_large_spends(spark):
+    spends, values = ["100000000.01", "100000000.02", "100000000.04"], ["10.00", "20.00", "40.00"]
+    rows = [(1, Decimal(x), Decimal(y)) for x, y in zip(spends, values)]
+    rows += [(2, Decimal(x), Decimal("7.00")) for x in ("1.00", "2.00", "3.00")]  # constant issued value
+    rows += [(3, Decimal("5.00"), Decimal(y)) for y in values]  # constant spend
+    fits = spend_response_fit(spark.createDataFrame(rows, "lead_source_id int, spend decimal(28,2), issued_value decimal(28,2)"))
+    got = {r.lead_source_id: r for r in fits.collect()}
+    assert set(got) == {1, 2} and abs(got[1].slope - 1000) < 0.01 and abs(got[1].r2 - 1) < 1e-6
+    assert (got[2].slope, got[2].intercept, got[2].r2) == (0.0, 7.0, None)
