@@ -14,6 +14,7 @@ import csv
 import io
 import sys
 from collections.abc import Iterator
+from itertools import chain
 
 import pandas as pd
 
@@ -26,28 +27,22 @@ RECORD_SCHEMA = (
 )
 _COLUMNS = ["source_file", "line", "fields", "header", "rows_read", "widest", "open_quote"]
 _ROWS_PER_CHUNK = 20_000
+# The record read after a text to see whether its last quote is closed; an open one takes it in as one field.
+MARK = "end,mark"
 
 
 def split_records(text: str) -> tuple[list[list[str]], bool]:
-    """Non-blank CSV records of a text, and whether its last record leaves a quote open."""
-    lines = io.StringIO(text, newline="").readlines()
-    reader = csv.reader(lines)
-    records: list[list[str]] = []
-    consumed = 0
-    last_begin = 0
-    for row in reader:
-        begin, consumed = consumed, reader.line_num
-        if row:
-            records.append(row)
-            last_begin = begin
-    open_quote = False
-    if records:
-        try:
-            for _ in csv.reader(io.StringIO("".join(lines[last_begin:]), newline=""), strict=True):
-                pass
-        except csv.Error as err:
-            open_quote = "unexpected end of data" in str(err)
-    return records, open_quote
+    """Non-blank CSV records of a text, and whether it ends inside an open quote.
+
+    One more line is read after the text. It is a record of its own unless an
+    open quote takes it in.
+    """
+    lines = io.StringIO(text, newline="")
+    records = list(csv.reader(chain(lines, [MARK])))
+    open_quote = records.pop() != MARK.split(",")
+    if open_quote:
+        records = list(csv.reader(io.StringIO(text, newline="")))
+    return [r for r in records if r], open_quote
 
 
 def file_records(source_file: str, content: bytes) -> Iterator[tuple]:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from brushwork.functions.joins import bounded_broadcast
 from brushwork.operators.cleaning import BUSINESS_COLUMNS
+from brushwork.operators.quality import change_feed_errors
 from brushwork.operators.tables import apply_changes
 from brushwork.session import cut_lineage
 from brushwork.streaming.ingest import feed_id
@@ -27,15 +28,28 @@ CHANGE_COLUMNS = BUSINESS_COLUMNS + ("op", "seq", "changed_at")
 TOUCHED_BROADCAST_ROWS = 1_000_000
 
 
+def new_errors(log: DataFrame, epoch: int) -> DataFrame:
+    """Refused changes that a micro-batch brings to light, with the reason.
+
+    These are its own bad changes, and an earlier change whose (document_id,
+    seq) it is the first to repeat. So over all micro-batches each refused
+    change is reported once per reason.
+    """
+    now = F.col("stream_batch") == epoch
+    seen = log.filter(F.col("stream_batch") <= epoch)
+    pairs = seen.groupBy("document_id", "seq").agg(F.count_if(now).alias("_now"), F.count_if(~now).alias("_before"))
+    pairs = pairs.filter("document_id IS NOT NULL AND _now > 0 AND _now + _before > 1")
+    repeated = seen.join(pairs, ["document_id", "seq"]).filter(now | (F.col("_before") == 1))
+    alone = change_feed_errors(seen.filter(now)).filter("error != 'repeated_seq'")
+    return alone.unionByName(repeated.select("document_id", "seq", "op", "changed_at", F.lit("repeated_seq").alias("error")))
+
+
 def merge_batch(spark: SparkSession, batch: DataFrame, epoch: int, feed: str, base: DataFrame,
-                log_table: str, snapshot: VersionedTable) -> None:
-    """Apply one micro-batch of changes: log them, then rebuild the rows of the keys they touch."""
+                log_table: str, refused_table: str, snapshot: VersionedTable) -> None:
+    """Apply one micro-batch of changes: log them, set refused ones aside, rebuild the rows of the keys they touch."""
     logged = batch.select(*CHANGE_COLUMNS, F.lit(feed).alias("feed"), F.lit(epoch).cast("bigint").alias("stream_batch"))
-    (
-        logged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("feed", "stream_batch").parquet(log_table)
-    )
-    log = spark.read.parquet(log_table).filter(F.col("feed") == feed).select(*CHANGE_COLUMNS)
+    _write_batch(logged, log_table)
+    log = spark.read.parquet(log_table).filter(F.col("feed") == feed).select(*CHANGE_COLUMNS, "stream_batch")
     touched = spark.read.parquet(log_table).filter(
         (F.col("feed") == feed) & (F.col("stream_batch") == epoch) & F.col("document_id").isNotNull()
     ).select("document_id").distinct()
@@ -44,24 +58,35 @@ def merge_batch(spark: SparkSession, batch: DataFrame, epoch: int, feed: str, ba
     current = read_latest(spark, snapshot.root, below=epoch)
     if current is None:
         current = base
-    rebuilt = apply_changes(base.join(touched, "document_id", "left_semi"), log.join(touched, "document_id", "left_semi"))
+    theirs = log.join(touched, "document_id", "left_semi")
+    unkeyed = log.filter(F.col("document_id").isNull() & (F.col("stream_batch") == epoch))
+    refused = new_errors(theirs.unionByName(unkeyed), epoch)
+    _write_batch(refused.withColumns({"feed": F.lit(feed), "stream_batch": F.lit(epoch).cast("bigint")}), refused_table)
+    rebuilt = apply_changes(base.join(touched, "document_id", "left_semi"), theirs)
     kept = current.join(touched, "document_id", "left_anti")
     snapshot.write(kept.unionByName(rebuilt).select(*BUSINESS_COLUMNS), epoch)
 
 
+def _write_batch(rows: DataFrame, table: str) -> None:
+    """Write a micro-batch's rows to its own partition, replacing an earlier try."""
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("feed", "stream_batch").parquet(table)
+
+
 def stream_apply_changes(spark: SparkSession, changes: DataFrame, base: DataFrame, log_table: str,
-                         snapshot_root: str, checkpoint: str, trigger: dict | None = None):
+                         refused_table: str, snapshot_root: str, checkpoint: str, trigger: dict | None = None):
     """Start merging a streaming change feed into versions of the snapshot under `snapshot_root`.
 
     `base` is the snapshot before any change (document_id unique, non-NULL);
     it should be a stored table, since every micro-batch reads the rows of
-    the keys it touches from it.
+    the keys it touches from it. Changes that cannot be applied go to `refused_table`
+    with their reason.
     """
     feed = feed_id(checkpoint)
     snapshot = VersionedTable(spark, snapshot_root)
 
     def each_batch(batch: DataFrame, epoch: int) -> None:
-        merge_batch(spark, batch, epoch, feed, base, log_table, snapshot)
+        merge_batch(spark, batch, epoch, feed, base, log_table, refused_table, snapshot)
 
     writer = changes.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"processingTime": "1 second"})).start()

@@ -9,6 +9,8 @@ from brushwork.sources.exports import PICKED_NAME
 
 # The fixed schema of Spark's binaryFile source.
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+# Longer than any file's age: late and restored files are read too, and no path is forgotten.
+MAX_FILE_AGE = "36500d"
 
 
 def stream_files(spark: SparkSession, folder: str, with_content: bool = False,
@@ -21,6 +23,8 @@ def stream_files(spark: SparkSession, folder: str, with_content: bool = False,
     after the batch that read them has committed.
     """
     reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("pathGlobFilter", "*.csv")
+    # By default the source ignores files a week older than the newest one it has read.
+    reader = reader.option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if archive:

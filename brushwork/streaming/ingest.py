@@ -1,52 +1,24 @@
 """Loading export files into the raw table as they arrive.
 
-Each micro-batch tokenizes its files, appends the rows of accepted files and
-one audit row per file. Both outputs are partitioned by the feed and the
-micro-batch id and written with dynamic partition overwrite, so a replayed
-batch replaces exactly what it wrote before and never adds rows twice. The
-checkpoint keeps the list of files already read, so a restart resumes.
+Each micro-batch is one load of its feed: the rows of accepted files and one
+audit row per file. A replayed micro-batch replaces exactly what it wrote
+before and never adds rows twice. The checkpoint keeps the list of files
+already read, so a restart resumes.
 """
 
 from __future__ import annotations
 
 import hashlib
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from brushwork.sources import exports
 from brushwork.streaming.files import stream_files
 
-# Files of one micro-batch get batch ids (micro-batch id << FILE_BITS) + rank.
-FILE_BITS = 20
-
 
 def feed_id(checkpoint: str) -> str:
     """A name for the feed, tied to its checkpoint: micro-batch ids restart with a new one."""
-    return hashlib.sha1(checkpoint.encode()).hexdigest()[:12]
-
-
-def _overwrite_partitions(df: DataFrame, path: str) -> None:
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("feed", "stream_batch")
-        .parquet(path)
-    )
-
-
-def load_batch(spark: SparkSession, files: DataFrame, epoch: int, feed: str, raw_table: str, audit_table: str) -> None:
-    """Load one micro-batch of files (source_file, content) into the raw and audit tables."""
-    screened = exports.screened_records(exports.export_records(files)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        lineage = [F.lit(feed).alias("feed"), F.lit(epoch).cast("bigint").alias("stream_batch")]
-        rows = exports.stamped_rows(screened, epoch << FILE_BITS)
-        _overwrite_partitions(rows.select("*", *lineage), raw_table)
-        audit = exports.file_outcomes(screened).withColumn("audited_at", F.current_timestamp())
-        _overwrite_partitions(audit.select("*", *lineage), audit_table)
-    finally:
-        screened.unpersist()
+    return "stream-" + hashlib.sha1(checkpoint.encode()).hexdigest()[:12]
 
 
 def stream_ingest(spark: SparkSession, folder: str, raw_table: str, audit_table: str, checkpoint: str,
@@ -54,10 +26,10 @@ def stream_ingest(spark: SparkSession, folder: str, raw_table: str, audit_table:
     """Start the stream that loads each new export file of `folder` once."""
     feed = feed_id(checkpoint)
     files = stream_files(spark, folder, with_content=True, archive=archive,
-                         max_files_per_trigger=max_files_per_trigger).select("source_file", "content")
+                         max_files_per_trigger=max_files_per_trigger)
 
     def each_batch(batch: DataFrame, epoch: int) -> None:
-        load_batch(spark, batch, epoch, feed, raw_table, audit_table)
+        exports.load_files(spark, batch, raw_table, audit_table, feed, epoch)
 
     writer = files.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"processingTime": "1 second"})).start()

@@ -3,8 +3,9 @@ import glob
 import os
 from decimal import Decimal
 
-from brushwork.operators import tables
+from brushwork.operators import cleaning, tables
 from brushwork.operators.cleaning import BUSINESS_COLUMNS
+from brushwork.sources import exports
 from brushwork.streaming import changes as change_stream
 from brushwork.streaming import files as file_stream
 from brushwork.streaming import ingest, reports
@@ -58,6 +59,22 @@ def test_ingest_stream_loads_each_file_once(spark, scratch):
     assert spark.read.parquet(audit).count() == 3
 
 
+def test_loads_of_all_feeds_share_one_order(spark, scratch):
+    raw, audit = f"{scratch}/raw", f"{scratch}/audit"
+    for k, amount in enumerate(("$1", "$2", "$3", "$4")):
+        folder = f"{scratch}/in{k}"
+        _write(folder, f"f{9 - k}.csv", HEADER + f"\n1,Ann,,issued,{amount}\n")
+        if k in (0, 3):
+            exports.ingest_folder(spark, folder, raw, audit)
+        else:
+            _run(ingest.stream_ingest(spark, folder, raw, audit, f"{scratch}/ckpt{k}", trigger=ONCE))
+        marker = f"{raw}/_SUCCESS"
+        if os.path.exists(marker):  # some stores' writers leave none
+            os.remove(marker)
+        latest = cleaning.latest_estimates(cleaning.clean_estimates(spark.read.parquet(raw))).collect()
+        assert [(r.batch_id, r.amount) for r in latest] == [(k + 1, Decimal(amount[1:]))]
+
+
 def test_file_listing_stream_emits_each_path_once(spark, scratch):
     folder, out, ckpt = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt"
     _write(folder, "a.csv", "x")
@@ -70,6 +87,26 @@ def test_file_listing_stream_emits_each_path_once(spark, scratch):
     assert sorted(tuple(r) for r in spark.read.parquet(out).collect()) == [("a.csv", 1), ("b.csv", 2)]
 
 
+def test_late_files_with_old_times_are_read_once(spark, scratch):
+    folder, out, ckpt = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt"
+    raw, audit = f"{scratch}/raw", f"{scratch}/audit"
+
+    def run():
+        _run(file_stream.list_new_files(spark, folder, out, ckpt, trigger=ONCE))
+        _run(ingest.stream_ingest(spark, folder, raw, audit, f"{scratch}/ckpt2", trigger=ONCE))
+
+    _write(folder, "new.csv", HEADER + "\n1,Ann,,issued,$1\n")
+    run()
+    _write(folder, "old.csv", HEADER + "\n2,Bo,,issued,$1\n")
+    month_ago = os.path.getmtime(f"{folder}/old.csv") - 30 * 86400
+    os.utime(f"{folder}/old.csv", (month_ago, month_ago))
+    run()
+    run()
+    assert sorted(r.file_name for r in spark.read.parquet(out).collect()) == ["new.csv", "old.csv"]
+    assert sorted(r.document_id for r in spark.read.parquet(raw).collect()) == ["1", "2"]
+    assert spark.read.parquet(audit).count() == 2
+
+
 SNAP = ("document_id bigint, client_name string, expires_date date, status string, amount decimal(18,2), "
         "estimate_date date, sales_person_id int, lead_source_id int")
 CHANGES = SNAP + ", op string, seq bigint, changed_at timestamp"
@@ -88,19 +125,21 @@ def test_change_stream_equals_batch_merge_whatever_the_split(spark, scratch):
     batches = [
         [_c(1, 5, "upsert", Decimal("5.00")), _c(2, 3, "delete")],
         [_c(1, 5, "upsert", Decimal("6.00")), _c(1, 2, "upsert", Decimal("2.50")), _c(None, 1, "upsert")],
-        [_c(2, 1, "upsert", Decimal("9.00")), _c(3, 1, "upsert", Decimal("3.00"))],
+        [_c(2, 1, "upsert", Decimal("9.00")), _c(3, 1, "upsert", Decimal("3.00")), _c(4, 1, "merge")],
     ]
     source = f"{scratch}/changes"
     root, log, ckpt = f"{scratch}/snap", f"{scratch}/log", f"{scratch}/ckpt"
     for i, batch in enumerate(batches):
         spark.createDataFrame(batch, CHANGES).coalesce(1).write.parquet(f"{source}/part{i}")
         stream = spark.readStream.schema(CHANGES).parquet(f"{source}/part*")
-        _run(change_stream.stream_apply_changes(spark, stream, base, log, root, ckpt, trigger=ONCE))
+        _run(change_stream.stream_apply_changes(spark, stream, base, log, f"{scratch}/refused", root, ckpt, trigger=ONCE))
     everything = spark.createDataFrame([c for b in batches for c in b], CHANGES)
     want = sorted(tuple(r) for r in tables.apply_changes(base, everything).select(*BUSINESS_COLUMNS).collect())
     got = sorted(tuple(r) for r in read_latest(spark, root).select(*BUSINESS_COLUMNS).collect())
     assert got == want
     assert {r[0]: r[4] for r in got} == {1: Decimal("2.50"), 3: Decimal("3.00")}
+    refused = spark.read.parquet(f"{scratch}/refused").select("document_id", "seq", "error").collect()
+    assert sorted(map(tuple, refused), key=str) == [(1, 5, "repeated_seq"), (1, 5, "repeated_seq"), (4, 1, "bad_op"), (None, 1, "null_key")]
 
 
 RAW = ("document_id string, client_name string, expires_date string, status string, estimate_amount string, "
