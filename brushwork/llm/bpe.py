@@ -176,20 +176,30 @@ def read_vocabulary(path: str) -> WordBpe:
         return WordBpe(json.load(file))
 
 
+def _encoded(batch: pa.Array, encoder: Encoder) -> pa.ListArray:
+    """The ids of a batch of texts."""
+    flat, sizes = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
+    for k in range(0, len(batch), TEXTS_AT_ONCE):
+        ids, n = encoder.encode(batch[k : k + TEXTS_AT_ONCE].to_pylist())
+        flat.append(ids)
+        sizes.append(n)
+    return pa.ListArray.from_arrays(np.cumsum(np.concatenate(sizes)).astype(np.int32), np.concatenate(flat))
+
+
+def _decoded(batch: pa.ListArray, tokens: pa.Array) -> pa.Array:
+    """The texts of a batch of id lists."""
+    sizes = pc.fill_null(pc.list_value_length(batch), 0).to_numpy(zero_copy_only=False)
+    offsets = np.append(0, np.cumsum(sizes)).astype(np.int32)
+    return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens.take(pc.list_flatten(batch))), " ")
+
+
 def encode(text: Column, model: WordBpe) -> Column:
     """Token ids of each whole text as `array<int>`; a null or empty text has none."""
 
     @F.arrow_udf("array<int>")
     def ids_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(model)
-        for batch in batches:
-            flat, sizes = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
-            for k in range(0, len(batch), TEXTS_AT_ONCE):
-                ids, n = encoder.encode(batch[k : k + TEXTS_AT_ONCE].to_pylist())
-                flat.append(ids)
-                sizes.append(n)
-            offsets = np.cumsum(np.concatenate(sizes)).astype(np.int32)
-            yield pa.ListArray.from_arrays(offsets, np.concatenate(flat))
+        return (_encoded(batch, encoder) for batch in batches)
 
     return ids_of(text)
 
@@ -200,10 +210,7 @@ def decode(ids: Column, model: WordBpe) -> Column:
     @F.arrow_udf("string")
     def text_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokens = pa.array(model.tokens)
-        for batch in batches:
-            sizes = pc.fill_null(pc.list_value_length(batch), 0).to_numpy(zero_copy_only=False)
-            offsets = np.append(0, np.cumsum(sizes)).astype(np.int32)
-            yield pc.binary_join(pa.ListArray.from_arrays(offsets, tokens.take(pc.list_flatten(batch))), " ")
+        return (_decoded(batch, tokens) for batch in batches)
 
     return text_of(ids)
 
@@ -211,7 +218,17 @@ def decode(ids: Column, model: WordBpe) -> Column:
 def encode_documents(docs: DataFrame, vocabulary: str, text: str = "text") -> DataFrame:
     """Add `token_ids` and `decoded` to each row; a null text counts as empty.
 
-    Columns of those names are replaced; all others stay.
+    Columns of those names are replaced; all others stay. Both come from one
+    pass, so a task needs one worker and the ids don't travel back to be decoded.
     """
     model = read_vocabulary(vocabulary)
-    return docs.withColumn("token_ids", encode(F.col(text), model)).withColumn("decoded", decode(F.col("token_ids"), model))
+
+    @F.arrow_udf("struct<token_ids: array<int>, decoded: string>")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder, tokens = Encoder(model), pa.array(model.tokens)
+        for batch in batches:
+            ids = _encoded(batch, encoder)
+            yield pa.StructArray.from_arrays([ids, _decoded(ids, tokens)], ["token_ids", "decoded"])
+
+    kept = [F.col(f"`{c}`") for c in docs.columns if c not in ("token_ids", "decoded")]
+    return docs.select(*kept, both(F.col(text)).alias("_encoded")).select(*kept, "_encoded.token_ids", "_encoded.decoded")
