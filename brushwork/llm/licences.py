@@ -116,7 +116,9 @@ def train(docs: DataFrame) -> tuple[PipelineModel, float]:
     runs = runs.select("family", "start", "words", F.explode(F.sequence(F.least(F.lit(5), F.size("words")), F.size("words"))).alias("length"))
     runs = runs.where("start + length - 1 <= size(words)").select("family", F.slice("words", F.col("start"), F.col("length")).alias("words"))
     known = runs.select("family", F.concat("words", word_pairs(F.col("words"))).alias("grams"), F.lit(False).alias("held"))
-    sample = docs.select("doc_id", "text").orderBy(F.xxhash64("doc_id")).limit(SAMPLE)
+    # Only ids meet in one task to be chosen; the chosen documents' texts stay where they are read.
+    chosen = docs.select("doc_id").orderBy(F.xxhash64("doc_id")).limit(SAMPLE)
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left_semi")
     plain = paragraphs(sample).where(closest(F.col("pairs")) < 0.2)
     plain = plain.select(F.lit(UNKNOWN).alias("family"), "grams", (F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0).alias("held"))
     counts = HashingTF(inputCol="grams", outputCol="features", numFeatures=FEATURES, binary=True)

@@ -93,8 +93,7 @@ class Network:
 def train(findings: list[Finding], recall: float = 0.98, epochs: int = 12, seed: int = 5) -> Network:
     """Train on labelled findings; every fifth is held out to calibrate.
 
-    The threshold is the highest that finds `recall` of the held-out secrets,
-    raised to the middle of the gap where no other finding lies close below.
+    The threshold is the highest score that finds `recall` of the held-out secrets.
     """
     rng = np.random.default_rng(seed)
     net = Network(rng.normal(0, 0.1, (WIDTH, 2 * CLASSES, FILTERS)), np.zeros(FILTERS), rng.normal(0, 0.3, 3 * FILTERS))
