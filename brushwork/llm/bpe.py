@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex, normalizers, pre_tokenizers
 
 #: A merged pair's key is its left id times this, plus its right id.
 KEY = 1 << 32
@@ -57,7 +58,8 @@ class WordBpe:
         self.final = np.array([vocab[c + end] for c in shown], np.int64)
         split = next(p for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         # \s is spelled out: the regex module counts some control characters as white space.
-        self.pattern = split["pattern"]["Regex"].replace(r"\s", r"\p{White_Space}")
+        self.split = split["pattern"]["Regex"]
+        self.pattern = self.split.replace(r"\s", r"\p{White_Space}")
 
         pairs = [m if isinstance(m, list) else m.split(" ") for m in model["merges"]]
         keys = np.array([vocab[a] * KEY + vocab[b] for a, b in pairs], np.int64)
@@ -117,6 +119,8 @@ class Encoder:
     def __init__(self, model: WordBpe):
         self.model, self.words, self.runs = model, regex.compile(model.pattern), regex.compile(r"\P{White_Space}+")
         self.marks = re.compile("(" + "|".join(map(re.escape, model.special)) + ")") if model.special else None
+        self.compose, self.lower = normalizers.NFC(), normalizers.Lowercase()
+        self.newer = pre_tokenizers.Split(Regex(model.split), "removed", invert=True)
         self.forget()
 
     def forget(self) -> None:
@@ -134,11 +138,22 @@ class Encoder:
 
     def learn(self, runs: list[str]) -> None:
         """Encode runs not met before."""
-        words = [self.words.findall(r) for r in runs]
+        words = [self.words_of(r) for r in runs]
         ids, sizes = self.model.merge([w.encode() for ws in words for w in ws])
         ends = np.append(0, np.cumsum(sizes))[np.cumsum([len(ws) for ws in words])]
         self.remember(runs, ids, np.diff(ends, prepend=0))
 
+    def words_of(self, run: str) -> list[str]:
+        """The words of a run.
+
+        Characters newer than Python's Unicode tables are cased and split by
+        the vocabulary's own library, whose tables are neither Python's nor the
+        regex module's.
+        """
+        if run.isascii() or all(unicodedata.category(c) != "Cn" for c in run):
+            return self.words.findall(run)
+        return [word for word, _ in self.newer.pre_tokenize_str(self.lower.normalize_str(run))]
+
     def split(self, text: str | None) -> list[str]:
         """The runs of a text, with special tokens whole."""
         if not text:
@@ -149,8 +164,10 @@ class Encoder:
         return self.plain(text)
 
     def plain(self, text: str) -> list[str]:
-        # Lower-casing goes character by character: a final sigma is no special case.
-        text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
+        # The vocabulary's own library composes the few texts that need it, as its tables order marks otherwise
+        # than Python's. Lower-casing goes character by character: a final sigma is no special case.
+        text = text if unicodedata.is_normalized("NFC", text) else self.compose.normalize_str(text)
+        text = text.replace("Σ", "σ").lower()
         return self.runs.findall(text) if NO_SPACE.search(text) else text.split()
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
