@@ -67,9 +67,10 @@ def client_key(name: Column) -> Column:
     """Normalised client name: NFC, trimmed, inner white space collapsed, lowercased.
 
     NFC composition runs in the JVM through ICU, which Spark ships for its
-    collations, so the key needs no Python worker. NULL or blank names give NULL.
+    collations, so the key needs no Python worker; plain ASCII names skip it. NULL or blank names give NULL.
     """
-    nfc = F.java_method(F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), name, F.lit(False))
+    composed = F.java_method(F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), name, F.lit(False))
+    nfc = F.when(name.rlike("[^\\x00-\\x7F]"), composed).otherwise(name)
     key = F.lower(F.regexp_replace(strip_ws(nfc), "\\s+", " "))
     return F.when(blank_to_null(name).isNotNull(), key)
 

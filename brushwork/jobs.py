@@ -133,6 +133,10 @@ def change_feed_errors(spark, base):
     return quality.change_feed_errors(read_table(spark, base, "estimate_changes"))
 
 
+def duplicate_marketing_bills(spark, base):
+    return quality.duplicate_bills(read_table(spark, base, "marketing_costs"))
+
+
 # Reports
 def attribute_estimates(spark, base):
     return reports.attribute_estimates(
@@ -234,6 +238,14 @@ def approx_top_clients(spark, base):
     return clients.approx_top_clients(_refreshed(spark, base))
 
 
+def client_acquisition_cost(spark, base):
+    return clients.client_acquisition_cost(_refreshed(spark, base), read_table(spark, base, "marketing_costs"))
+
+
+def suggest_lead_sources(spark, base):
+    return clients.suggest_lead_sources(_refreshed(spark, base), _dim(spark, base, "lead_sources"))
+
+
 # Statistics
 def approx_amount_quantiles(spark, base):
     return stats.approx_amount_quantiles(_refreshed(spark, base))
@@ -640,3 +652,30 @@ FROM (SELECT lead_source_id, CAST(spend AS DOUBLE) AS x, CAST(issued_value AS DO
       FROM ({MONTHLY_MARKETING_ROI_SQL}) m WHERE lead_source_id IS NOT NULL) p
 GROUP BY lead_source_id HAVING COUNT(*) >= 3 AND MAX(x) > MIN(x)
 """
+
+
+DUPLICATE_MARKETING_BILLS_SQL = """
+SELECT id, first_id, cost_date, amount, lead_source_id
+FROM (SELECT *, MIN(id) OVER (PARTITION BY cost_date, amount, lead_source_id) AS first_id FROM marketing_costs) b
+WHERE id > first_id
+"""
+
+CLIENT_ACQUISITION_COST_SQL = f"""
+WITH keyed AS (SELECT * FROM {_KEYED_CLIENTS} k),
+firsts AS (SELECT arg_min(COALESCE(lead_source_id, -1), document_id) AS source,
+                  COALESCE(SUM(amount) FILTER (WHERE status = 'issued'), 0) AS value FROM keyed GROUP BY client_key),
+brought AS (SELECT source, COUNT(*) AS clients, SUM(value) AS value FROM firsts GROUP BY source),
+billed AS (SELECT COALESCE(lead_source_id, -1) AS source, SUM(amount) AS spend FROM marketing_costs GROUP BY 1)
+SELECT NULLIF(COALESCE(b.source, s.source), -1) AS lead_source_id, COALESCE(clients, 0) AS clients,
+       CAST(COALESCE(value, 0) AS DECIMAL(28,2)) AS lifetime_value, CAST(COALESCE(spend, 0) AS DECIMAL(28,2)) AS spend,
+       CAST(COALESCE(spend, 0) AS DOUBLE) / clients AS cost_per_client
+FROM brought b FULL JOIN billed s ON b.source = s.source
+"""
+
+SUGGEST_LEAD_SOURCES_SQL = f"""
+WITH keyed AS (SELECT document_id, lead_source_id, client_key FROM {_KEYED_CLIENTS} k)
+SELECT u.document_id, arg_max(t.lead_source_id, t.document_id) AS suggested_source_id, MAX(t.document_id) AS from_document_id
+FROM keyed u JOIN keyed t ON t.client_key = u.client_key AND t.document_id < u.document_id
+WHERE u.lead_source_id IS NULL AND t.lead_source_id IN (SELECT id FROM lead_sources)
+GROUP BY u.document_id
+"""

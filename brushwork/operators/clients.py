@@ -9,8 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from brushwork.functions import client_key, month_of
+from brushwork.functions.joins import bounded_broadcast
 from brushwork.session import cut_lineage
 
 VALUE_TYPE = "decimal(28,2)"
@@ -85,3 +87,58 @@ def approx_top_clients(clean: DataFrame, share: float = 0.005) -> DataFrame:
     counts = cut_lineage(with_client_key(clean).groupBy("client_key").agg(F.count(F.lit(1)).alias("est_count")))
     total = counts.agg(F.sum("est_count")).first()[0] or 0
     return counts.filter(F.col("est_count") >= F.lit(share * total)).select("client_key", "est_count")
+
+
+def client_acquisition_cost(clean: DataFrame, bills: DataFrame) -> DataFrame:
+    """Per lead source: clients it brought in, their issued value, its spend, and spend per client.
+
+    A client belongs to the source of its first estimate (the smallest
+    document_id), NULL included, and all its issued estimates count there.
+    Sources with only clients or only bills have a row too.
+    """
+    issued = F.when(F.col("status") == "issued", F.col("amount"))
+    first = F.min(F.struct("document_id", "lead_source_id")).alias("first")
+    clients = with_client_key(clean).groupBy("client_key").agg(first, F.sum(issued).alias("value"))
+    brought = clients.select(F.col("first.lead_source_id").alias("lead_source_id"), F.lit(1).alias("client"), "value", F.lit(None).alias("amount"))
+    billed = bills.select("lead_source_id", F.lit(0).alias("client"), F.lit(None).alias("value"), "amount")
+    total = brought.unionByName(billed).groupBy("lead_source_id").agg(
+        F.sum("client").alias("clients"),
+        F.coalesce(F.sum("value"), F.lit(0)).cast(VALUE_TYPE).alias("lifetime_value"),
+        F.coalesce(F.sum("amount"), F.lit(0)).cast(VALUE_TYPE).alias("spend"),
+    )
+    cost = F.when(F.col("clients") > 0, F.col("spend").cast("double") / F.col("clients"))
+    return total.withColumn("cost_per_client", cost)
+
+
+# Estimates of one client are ordered in slices of so many document ids.
+SLICE_IDS = 50_000
+
+
+def suggest_lead_sources(clean: DataFrame, sources: DataFrame) -> DataFrame:
+    """For each untagged estimate, the lead source of the same client's last tagged one before it.
+
+    Only tags that name a known lead source count, and estimates without such
+    a predecessor have no row. A client can hold a large share of all
+    estimates, so windows run within slices of document ids, and each slice's
+    last tagged estimate is carried to the later slices.
+    """
+    known = bounded_broadcast(sources.select(F.col("id").alias("lead_source_id"), F.lit(True).alias("_known")).distinct())
+    rows = with_client_key(clean).select("client_key", "document_id", "lead_source_id").join(known, "lead_source_id", "left")
+    tagged = F.when(F.col("_known"), F.struct("document_id", "lead_source_id"))
+    rows = rows.select(
+        "client_key", F.floor(F.col("document_id") / SLICE_IDS).alias("slice"), "document_id", "lead_source_id", tagged.alias("tagged")
+    )
+
+    def before(order: str, *keys: str) -> WindowSpec:
+        return Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+
+    near = F.last("tagged", ignorenulls=True).over(before("document_id", "client_key", "slice"))
+    slices = rows.groupBy("client_key", "slice").agg(F.max("tagged").alias("top"))
+    slices = slices.select("client_key", "slice", F.last("top", ignorenulls=True).over(before("slice", "client_key")).alias("far"))
+    found = rows.withColumn("near", near).filter(F.col("lead_source_id").isNull()).join(slices, ["client_key", "slice"])
+    source = F.coalesce("near", "far")
+    return found.filter(source.isNotNull()).select(
+        "document_id",
+        source["lead_source_id"].cast("int").alias("suggested_source_id"),
+        source["document_id"].alias("from_document_id"),
+    )

@@ -203,3 +203,22 @@ def seed_dimension(spark: SparkSession, table: str, names: DataFrame, location:
     """
     create_table(spark, table, DIMENSION_SCHEMA, location)
     return load_with_keys(spark, table, names.select("name", "position"), [F.col("position")], id_type="int")
+
+
+def estimate_delta(published: DataFrame, current: DataFrame) -> DataFrame:
+    """The current estimates that a published table lacks ('insert') or holds with other values ('update').
+
+    Only business columns are compared, NULL equal to NULL, so an estimate
+    that was merely loaded again is not sent.
+    """
+    values = [c for c in BUSINESS_COLUMNS if c != "document_id"]
+    old = published.select("document_id", F.struct(*values).alias("_old"))
+    new = current.select(*BUSINESS_COLUMNS, F.struct(*values).alias("_new")).join(old, "document_id", "left")
+    action = F.when(F.col("_old").isNull(), F.lit("insert")).when(~F.col("_old").eqNullSafe(F.col("_new")), F.lit("update"))
+    return new.select(*BUSINESS_COLUMNS, action.alias("action")).filter(F.col("action").isNotNull())
+
+
+def publish_delta(spark: SparkSession, published: DataFrame, delta: DataFrame, folder: str) -> DataFrame:
+    """Write the published table with a delta applied to a new folder; applying it again changes nothing."""
+    kept = published.select(*BUSINESS_COLUMNS).join(delta.select("document_id"), "document_id", "left_anti")
+    return write_snapshot(spark, kept.unionByName(delta.select(*BUSINESS_COLUMNS)), folder)
