@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+import re
+from pathlib import Path
+from zlib import crc32
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brushwork.llm.storage import stored
 
-#: Notices by which texts state their licence, by family.
+#: Full licence texts, in files named by family and version.
+TEXTS = Path(__file__).parent / "licence_texts"
+#: Notices by which texts state their licence or reserve their rights, by family.
 NOTICES = {
     "apache": [
         "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License.",
@@ -42,17 +48,55 @@ NOTICES = {
         "This work is licensed under a Creative Commons Attribution 4.0 International License.",
         "Licensed under CC BY-SA 4.0.",
         "This text is available under the Creative Commons Attribution-ShareAlike License.",
+        "CC0 1.0 Universal",
+    ],
+    "lgpl": [
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License.",
+        "Licensed under the GNU Lesser General Public License, version 3.",
+        "Released under the LGPL, version 2.1 or any later version.",
+    ],
+    "unlicense": ["Released into the public domain.", "This work is in the public domain under the Unlicense."],
+    "reserved": [
+        "All rights reserved.",
+        "Copyright (c)",
+        "No part of this publication may be reproduced, distributed or transmitted in any form or by any means without prior written permission.",
+        "Unauthorized copying of this file, via any medium, is strictly prohibited.",
+        "Proprietary and confidential.",
     ],
 }
-FAMILIES = [*NOTICES]
+#: Headings and examples have so many words at least, unless a template is shorter.
+LEAST_WORDS = 5
+#: A shorter line is compared as if it had so many word pairs, unless the template has fewer: "this is the" is in many texts.
+LEAST_PAIRS = 5
+
+
+def _templates() -> dict[str, list[str]]:
+    """The notices and every paragraph of the full texts, by family; headings that name no licence are left out."""
+    found = {family: [*texts] for family, texts in NOTICES.items()}
+    for file in sorted(TEXTS.glob("*.txt")):
+        parts = [" ".join(part.split()) for part in re.split(r"\n\s*\n", file.read_text("utf-8"))]
+        found.setdefault(file.name.split("-")[0], []).extend(p for p in parts if len(_words(p)) >= LEAST_WORDS or "license" in p.lower())
+    return found
+
+
+def _words(text: str) -> list[str]:
+    return "".join(c if c.isalnum() else " " for c in text.lower()).split()
+
+
+TEMPLATES = _templates()
+FAMILIES = [*TEMPLATES]
 #: The class of paragraphs that state no licence.
 UNKNOWN = len(FAMILIES)
 FEATURES = 1 << 14
 #: Documents whose paragraphs serve as examples without a licence.
 SAMPLE = 1000
+#: Runs of a template's words begin and end at so many places at most.
+PLACES = 10
+#: All runs of one template weigh as much as so many paragraphs without a licence.
+TEMPLATE_WEIGHT = 20.0
 #: Held-out paragraphs without a licence may pass the classifier in this share.
 FALSE_ALARMS = 0.001
-#: A paragraph and its family's closest template share this part of the shorter one's word pairs.
+#: A paragraph and its closest template share this part of the shorter one's word pairs.
 LEAST_SHARED = 0.5
 
 
@@ -79,73 +123,87 @@ def paragraphs(docs: DataFrame) -> DataFrame:
 
 
 def notices(spark) -> DataFrame:
-    """The templates: family number, words and word pairs."""
-    rows = [(FAMILIES.index(family), text) for family, texts in NOTICES.items() for text in texts]
+    """The templates: family number and words."""
+    rows = [(k, text) for k, family in enumerate(FAMILIES) for text in TEMPLATES[family]]
     values = F.explode(F.array(*(F.struct(F.lit(k).alias("family"), F.lit(t).alias("text")) for k, t in rows)))
-    words = spark.range(1).select(values.alias("n")).select("n.family", paragraph_words(F.col("n.text")).alias("words"))
-    return words.withColumn("pairs", word_pairs(F.col("words")))
+    return spark.range(1).select(values.alias("n")).select("n.family", paragraph_words(F.col("n.text")).alias("words"))
+
+
+def _codes(text: str) -> list[int]:
+    words = _words(text)
+    return [*dict.fromkeys(crc32(f"{a} {b}".encode()) for a, b in zip(words, words[1:]))]
 
 
-def shared_part(pairs: Column, template: Column) -> Column:
-    """How much of the shorter one's word pairs both have."""
-    both = F.size(F.array_intersect(pairs, template))
-    return both / F.greatest(F.least(F.size(F.array_distinct(pairs)), F.size(F.array_distinct(template))), F.lit(1))
+def _constant(codes: list[int]) -> Column:
+    """Numbers as one constant, however many there are."""
+    return F.split(F.lit(" ".join(map(str, codes))), " ").cast("array<bigint>")
 
 
-def closest(pairs: Column, family: Column | None = None) -> Column:
-    """The largest part shared with any template, or with any of one family."""
-    texts = [(k, F.array(*map(F.lit, _pairs(t)))) for k, f in enumerate(FAMILIES) for t in NOTICES[f]]
-    shares = [shared_part(pairs, t) if family is None else F.when(family == k, shared_part(pairs, t)).otherwise(0.0) for k, t in texts]
-    return F.greatest(*shares)
+def with_closest(lines: DataFrame) -> DataFrame:
+    """Add `shares`: by family, the largest part of the shorter one's word pairs that a line and a template share."""
+    templates = [[codes for text in TEMPLATES[family] if (codes := _codes(text))] for family in FAMILIES]
+    every = sorted({code for family in templates for codes in family for code in codes})
+    lines = once(lines, "codes", F.array_distinct(F.transform("pairs", lambda p: F.crc32(p.cast("binary")))))
+    # Most pairs are in no template, so the comparisons need only the others.
+    lines = once(lines, "known", F.array_intersect("codes", _constant(every)))
 
+    def share(template: Column) -> Column:
+        size = F.size(template)
+        shorter = F.greatest(F.least(F.size("codes"), size), F.least(size, F.lit(LEAST_PAIRS)))
+        return F.size(F.array_intersect(template, F.col("known"))) / shorter
 
-def _pairs(text: str) -> list[str]:
-    words = "".join(c if c.isalnum() else " " for c in text.lower()).split()
-    return [f"{a} {b}" for a, b in zip(words, words[1:])]
+    shares = [F.array_max(F.transform(F.array(*map(_constant, family)), share)) for family in templates]
+    return once(lines, "shares", F.array(*shares)).drop("codes", "known")
 
 
 def train(docs: DataFrame) -> tuple[PipelineModel, float]:
     """Train the classifier; returns it and the least probability at which a family counts.
 
-    Examples of a family are its notices and every run of at least five words
-    in them; examples without a licence are the paragraphs of SAMPLE documents
-    that share little with any notice. Those of every fifth document are held
-    out, and the probability is set so that few of them pass.
+    Examples of a family are its templates and runs of at least five words in
+    them; examples without a licence are the paragraphs of SAMPLE documents
+    that resemble no template. Those of every fifth document are held out, and
+    the probability is set so that few of them pass.
     """
-    runs = notices(docs.sparkSession).select("family", "words", F.explode(F.sequence(F.lit(1), F.size("words"))).alias("start"))
-    runs = runs.select("family", "start", "words", F.explode(F.sequence(F.least(F.lit(5), F.size("words")), F.size("words"))).alias("length"))
-    runs = runs.where("start + length - 1 <= size(words)").select("family", F.slice("words", F.col("start"), F.col("length")).alias("words"))
-    known = runs.select("family", F.concat("words", word_pairs(F.col("words"))).alias("grams"), F.lit(False).alias("held"))
+    size = F.size("words")
+    step = F.ceil(size / PLACES).cast("int")
+    runs = notices(docs.sparkSession).withColumn("template", F.monotonically_increasing_id())
+    runs = runs.select("*", F.explode(F.sequence(F.lit(1), size, step)).alias("start"))
+    runs = runs.select("*", F.explode(F.array_distinct(F.concat(F.sequence(F.least(F.lit(LEAST_WORDS), size), size, step), F.array(size)))).alias("length"))
+    runs = runs.where("start + length - 1 <= size(words)").withColumn("weight", TEMPLATE_WEIGHT / F.count("*").over(Window.partitionBy("template")))
+    runs = runs.select("family", "weight", F.slice("words", F.col("start"), F.col("length")).alias("words"))
+    known = runs.select("family", "weight", F.concat("words", word_pairs(F.col("words"))).alias("grams"), F.lit(False).alias("held"))
     # Only ids meet in one task to be chosen; the chosen documents' texts stay where they are read.
     chosen = docs.select("doc_id").orderBy(F.xxhash64("doc_id")).limit(SAMPLE)
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left_semi")
-    plain = paragraphs(sample).where(closest(F.col("pairs")) < 0.2)
-    plain = plain.select(F.lit(UNKNOWN).alias("family"), "grams", (F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0).alias("held"))
+    plain = with_closest(paragraphs(sample)).where(F.array_max("shares") < LEAST_SHARED)
+    plain = plain.select(F.lit(UNKNOWN).alias("family"), F.lit(1.0).alias("weight"), "grams", (F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0).alias("held"))
     counts = HashingTF(inputCol="grams", outputCol="features", numFeatures=FEATURES, binary=True)
-    rows = stored(counts.transform(known.unionByName(plain)).select("family", "features", "held"), "licence-examples")
-    learner = LogisticRegression(labelCol="family", family="multinomial", regParam=1e-3, maxIter=25)
+    rows = stored(counts.transform(known.unionByName(plain)).select("family", "weight", "features", "held"), "licence-examples")
+    learner = LogisticRegression(labelCol="family", weightCol="weight", family="multinomial", regParam=1e-3, maxIter=25)
     classifier = learner.fit(rows.where("NOT held")).setRawPredictionCol("").setPredictionCol("")
     model = PipelineModel([counts, classifier])
-    held = classifier.transform(rows.where("held")).select(_best("probability")["probability"].alias("p"))
+    held = classifier.transform(rows.where("held")).select(_stated("probability").alias("p"))
     limit = held.agg(F.percentile("p", 1 - FALSE_ALARMS)).first()[0]
     return model, max(limit or 0.0, 0.5)
 
 
-def _best(probability: str) -> Column:
-    """The most probable family, leaving out the unknown class."""
-    values = F.slice(vector_to_array(F.col(probability)), 1, UNKNOWN)
-    return F.array_max(F.transform(values, lambda p, k: F.struct(p.alias("probability"), k.alias("family"))))
+def _stated(probability: str) -> Column:
+    """The probability that a paragraph states any licence, as families share much of their wording."""
+    return 1 - F.get(vector_to_array(F.col(probability)), F.lit(UNKNOWN))
 
 
 def find_licences(docs: DataFrame) -> DataFrame:
-    """Every paragraph that states a licence: doc_id, line, family, probability and similarity.
+    """Every paragraph that states a licence or reserves rights: doc_id, line, family, probability and similarity.
 
-    A paragraph counts if the classifier finds a family probable enough and the
-    paragraph resembles one of that family's notices. Other columns of `docs`
+    A paragraph counts if the classifier finds a licence probable enough and
+    the paragraph resembles a template. Its family is that of the closest one;
+    of equally close ones, the classifier's choice. Other columns of `docs`
     are not read; without documents there are no findings.
     """
     model, least = train(docs)
-    found = once(model.transform(paragraphs(docs)), "best", _best("probability")).where(F.col("best.probability") >= least)
-    found = once(found, "similarity", closest(F.col("pairs"), F.col("best.family"))).where(F.col("similarity") >= LEAST_SHARED)
-    family = F.element_at(F.array(*map(F.lit, FAMILIES)), F.col("best.family") + 1)
-    return found.select("doc_id", "line", family.alias("family"), F.col("best.probability").alias("probability"), "similarity")
+    found = once(model.transform(paragraphs(docs)), "stated", _stated("probability")).where(F.col("stated") >= least)
+    found = with_closest(found.select("doc_id", "line", "pairs", "stated", vector_to_array("probability").alias("families")))
+    names = F.array(*map(F.lit, FAMILIES))
+    ranked = F.transform("shares", lambda s, k: F.struct(s.alias("similarity"), F.get("families", k).alias("p"), F.get(names, k).alias("family")))
+    found = once(found, "best", F.array_max(ranked)).where(F.col("best.similarity") >= LEAST_SHARED)
+    return found.select("doc_id", "line", "best.family", F.col("stated").alias("probability"), "best.similarity")
