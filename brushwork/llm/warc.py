@@ -1,8 +1,9 @@
 """Web archives: writing pages as WARC records, reading them back, and one global capture index.
 
 Archives are written and read by Spark's text source, whose line separator is
-the end of one record and the begin of the next. A page that holds that
-separator itself is stored with chunked transfer coding, which breaks it up.
+the end of one record and the begin of the next. A page that could hold that
+separator, or form one with what stands around it, is stored with chunked
+transfer coding, which breaks it up.
 """
 
 from __future__ import annotations
@@ -22,8 +23,8 @@ from brushwork.session import fresh_dir
 
 VERSION, BLANK = "WARC/1.0\r\n", "\r\n\r\n"
 SEPARATOR = BLANK + VERSION
-#: Where chunks break a separator.
-BREAK = 6
+#: What every separator holds, in the two parts that chunks keep apart.
+BROKEN = "WARC", "/1.0"
 #: Pages of equal content are counted in so many parts before the parts meet.
 PARTS = 256
 BASE32_HEX, BASE32 = "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
@@ -47,11 +48,12 @@ def url_key(url: Column) -> Column:
 
 
 def _chunked(payload: Column) -> Column:
-    """A payload in chunks that never hold a whole separator."""
-    parts = F.split(payload, re.escape(SEPARATOR))
+    """A payload in chunks that neither hold a separator nor form one at their borders."""
+    before, after = BROKEN
+    parts = F.split(payload, re.escape(before + after))
 
     def chunk(part: Column, k: Column) -> Column:
-        data = F.concat(F.when(k > 0, SEPARATOR[BREAK:]).otherwise(""), part, F.when(k < F.size(parts) - 1, SEPARATOR[:BREAK]).otherwise(""))
+        data = F.concat(F.when(k > 0, after).otherwise(""), part, F.when(k < F.size(parts) - 1, before).otherwise(""))
         return F.concat(F.lower(F.hex(F.octet_length(data))), F.lit("\r\n"), data, F.lit("\r\n"))
 
     return F.concat(F.array_join(F.transform(parts, chunk), ""), F.lit("0\r\n\r\n"))
@@ -73,7 +75,8 @@ def write_archives(pages: DataFrame, captured_at: str, min_revisit_bytes: int =
 
     size = F.octet_length("html")
     revisit = F.coalesce((F.col("page_id") != F.col("first")) & (size >= min_revisit_bytes), F.lit(False))
-    chunks = F.col("html").contains(SEPARATOR)
+    # Without this no separator arises, whatever stands before and after the page.
+    chunks = F.col("html").contains("".join(BROKEN))
     coding = F.when(chunks, F.lit("Transfer-Encoding: chunked\r\n")).otherwise("")
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"), coding, F.lit("Content-Length: "), size.cast("string"), F.lit(BLANK))
     block = F.concat(http, F.when(revisit, "").when(chunks, _chunked(F.col("html"))).otherwise(F.col("html")))

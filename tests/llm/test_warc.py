@@ -34,6 +34,15 @@ def test_records_read_back_as_written(spark):
         assert out[k].html == ((html or "") if k == first else None)
 
 
+def test_pages_that_form_separators_with_their_surroundings(spark):
+    whole = warc.SEPARATOR
+    parts = [whole[k:] for k in range(len(whole))] + [whole[:k] for k in range(1, len(whole))] + ["WARC/1.0"]
+    # Made-up pages: parts of a separator at either end, alone, and beside a whole one, where chunks begin and end.
+    texts = [t for p in parts for t in (p, p + "x", "x" + p, p + whole + p, whole + p + "x" + p + whole)]
+    pages = {k: ("http://a.example/", t) for k, t in enumerate(dict.fromkeys(texts))}
+    assert {r.page_id: r.html for r in _archive(spark, pages).collect()} == {k: t for k, (_, t) in pages.items()}
+
+
 def test_small_payloads_are_stored_whole_on_request(spark):
     out = {r.page_id: r.record_type for r in _archive(spark, PAGES, min_revisit_bytes=20).collect()}
     assert [k for k, kind in out.items() if kind == "revisit"] == [9]
