@@ -36,7 +36,9 @@ def format_conversations(turns: DataFrame, budget: int = 2048, history: int = 25
     conversation into spans of new turns; a turn longer than a quarter of the
     budget has a span of its own, and only such a turn can exceed the budget.
     Each window opens with the conversation's system turn, if its first turn
-    is one, and up to `history` tokens of the turns before the span. Those
+    is one, and up to `history` tokens of the turns before the span. A long
+    system turn leaves less room for new turns, so spans are shorter there; if
+    it leaves none, each window has one new turn and exceeds the budget. Those
     repeated turns are outside the loss mask, so each assistant text is a
     target once.
 
@@ -47,8 +49,6 @@ def format_conversations(turns: DataFrame, budget: int = 2048, history: int = 25
     """
     in_order = Window.partitionBy("conv_id").orderBy(F.col("turn").asc_nulls_last(), "role", "body")
     so_far, first = in_order.rowsBetween(Window.unboundedPreceding, -1), in_order.rowsBetween(Window.unboundedPreceding, 0)
-    longest = budget // 4
-    stride = budget - history - 2 * longest
     rows = turns.select(
         "conv_id",
         "turn",
@@ -58,13 +58,18 @@ def format_conversations(turns: DataFrame, budget: int = 2048, history: int = 25
     rows = rows.withColumn("tokens", (F.regexp_count("body", F.lit(r"\S+")) + MARK_TOKENS).cast("long")).withColumn(
         "piece", F.concat(F.lit(BEGIN), "role", F.lit(MIDDLE), "body", F.lit(END))
     )
+    is_system = F.col("role") == "system"
+    rows = rows.select("*", F.first(F.when(is_system, F.col("tokens")).otherwise(0)).over(first).alias("system_tokens"))
+    room = budget - history - F.greatest("system_tokens", F.lit(budget // 4))
+    longest = F.greatest(F.least(F.lit(budget // 4), F.floor(room / 2)), F.lit(1))
+    stride = F.greatest(room - longest, F.lit(1))
     rows = rows.select(
         "*",
         F.row_number().over(in_order).alias("position"),
         F.coalesce(F.sum("tokens").over(so_far), F.lit(0)).alias("tokens_before"),
         F.coalesce(F.sum(F.length("piece").cast("long")).over(so_far), F.lit(0)).alias("chars_before"),
         F.sum((F.col("tokens") > longest).cast("int")).over(first).alias("long_turns"),
-        F.first(F.when((F.col("role") == "system") & (F.col("tokens") <= longest), F.col("piece"))).over(first).alias("system"),
+        F.first(F.when(is_system, F.col("piece"))).over(first).alias("system"),
     )
     rows = rows.withColumn("span", F.struct("long_turns", F.col("tokens") > longest, F.floor(F.col("tokens_before") / stride)))
     recent = Window.partitionBy("conv_id").orderBy("tokens_before").rangeBetween(-history, -1)

@@ -58,5 +58,16 @@ def test_windows_hold_whole_turns_within_the_budget(spark):
         assert r.window == 1 or r.repeated > 1
 
 
+def test_long_system_turns_open_every_window(spark):
+    for words in (150, 400, 600):
+        rows = [(1, 0, "system", "rule " * words)] + [(1, k, ("assistant", "user")[k % 2], f"turn {k} so") for k in range(1, 100)]
+        out = chat.format_conversations(_table(spark, rows), budget=512, history=64).collect()
+        opening = f"{chat.BEGIN}system{chat.MIDDLE}{'rule ' * words}{chat.END}"
+        assert len(out) > 2 and sum(r.new_turns for r in out) == 100
+        assert all(r.text.startswith(opening) and r.text.count(opening) == 1 for r in out)
+        tokens = [sum(len(t.split(chat.MIDDLE)[1].removesuffix(chat.END).split()) + chat.MARK_TOKENS for t in r.text.split(chat.BEGIN)[1:]) for r in out]
+        assert words > 512 or max(tokens) <= 512
+
+
 def test_no_turns(spark):
     assert chat.read_back(chat.format_conversations(_table(spark, []))).collect() == []
