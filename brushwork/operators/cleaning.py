@@ -8,7 +8,7 @@ aside with a reason instead of being dropped silently.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brushwork.functions import blank_to_null, iso_date, money_invalid, null_if_token, parse_money
@@ -19,6 +19,8 @@ CONTENT_COLUMNS = ("client_name", "expires_date", "status", "amount", "estimate_
 BUSINESS_COLUMNS = ("document_id",) + CONTENT_COLUMNS + ("sales_person_id", "lead_source_id")
 CLEAN_COLUMNS = BUSINESS_COLUMNS + ("source_file", "batch_id", "loaded_at")
 
+# The cells whose text must parse, and the reason if one does not.
+CHECKED_COLUMNS = ("document_id", "expires_date", "estimate_amount", "estimate_date")
 REJECT_REASONS = ("bad_document_id", "bad_expires_date", "bad_amount", "bad_estimate_date")
 
 
@@ -49,51 +51,55 @@ def parse_currency(raw: DataFrame, column: str = "estimate_amount") -> DataFrame
     )
 
 
-def _typed_cells(raw: DataFrame) -> tuple[dict[str, Column], Column]:
-    """Typed values of a raw row's text cells, and its reject reason (NULL if it has none).
+def _typed_rows(raw: DataFrame, *others: str) -> DataFrame:
+    """The typed cells of a raw row, its reject reason (NULL if it has none) and `others`.
 
-    They are plain expressions, so a query reads only the columns that it uses.
+    The four checked cells are typed by a generator of one row each. The
+    optimizer moves neither filters nor later expressions into it, so each cell
+    is parsed once, and cells that a query does not use stay unread.
     """
-    t = {c: blank_to_null(null_if_token(F.col(c))) for c in RAW_TEXT_COLUMNS}
-    typed = {
-        "document_id": F.when(t["document_id"].rlike("^[0-9]{1,18}\\z"), t["document_id"].try_cast("bigint")),
-        "client_name": t["client_name"],
-        "expires_date": iso_date(t["expires_date"]),
-        "status": F.lower(t["status"]),
-        "amount": parse_money(t["estimate_amount"]),
-        "estimate_date": iso_date(t["estimate_date"]),
-    }
-
-    def bad(text: Column, value: Column) -> Column:
-        return text.isNotNull() & value.isNull()
-
-    reason = (
-        F.when(bad(t["document_id"], typed["document_id"]), F.lit(REJECT_REASONS[0]))
-        .when(bad(t["expires_date"], typed["expires_date"]), F.lit(REJECT_REASONS[1]))
-        .when(bad(t["estimate_amount"], typed["amount"]), F.lit(REJECT_REASONS[2]))
-        .when(bad(t["estimate_date"], typed["estimate_date"]), F.lit(REJECT_REASONS[3]))
+    texts = {f"_{c}": blank_to_null(null_if_token(F.col(c))) for c in RAW_TEXT_COLUMNS}
+    doc, expires, money, written = (F.col(f"_{c}") for c in CHECKED_COLUMNS)
+    parsed = F.struct(
+        F.when(doc.rlike("^[0-9]{1,18}\\z"), doc.try_cast("bigint")).alias("_doc"),
+        iso_date(expires).alias("_expires"),
+        parse_money(money).alias("_amount"),
+        iso_date(written).alias("_written"),
+    )
+    rows = raw.select(*[F.col(c).alias(f"{c}_") for c in others], *[t.alias(c) for c, t in texts.items()])
+    typed = rows.select("*", F.inline(F.array(parsed)))
+    failed = [t.isNotNull() & F.col(v).isNull() for t, v in
+              ((doc, "_doc"), (expires, "_expires"), (money, "_amount"), (written, "_written"))]
+    reason = F.coalesce(*[F.when(f, F.lit(r)) for f, r in zip(failed, REJECT_REASONS)])
+    return typed.select(
+        F.col("_doc").alias("document_id"),
+        F.col("_client_name").alias("client_name"),
+        F.col("_expires").alias("expires_date"),
+        F.lower("_status").alias("status"),
+        F.col("_amount").alias("amount"),
+        F.col("_written").alias("estimate_date"),
+        reason.alias("reason"),
+        *[F.col(f"{c}_") for c in others],
     )
-    return typed, reason
 
 
 def clean_estimates(raw: DataFrame) -> DataFrame:
     """Typed estimate rows whose id, dates and amount parse; repeats kept."""
-    typed, reason = _typed_cells(raw)
-    return raw.filter(reason.isNull()).select(
-        *[v.alias(k) for k, v in typed.items()],
-        F.col("sales_person_id").cast("int").alias("sales_person_id"),
-        F.col("lead_source_id").cast("int").alias("lead_source_id"),
-        "source_file",
-        F.col("batch_id").cast("bigint").alias("batch_id"),
-        "loaded_at",
+    rows = _typed_rows(raw, "sales_person_id", "lead_source_id", "source_file", "batch_id", "loaded_at")
+    return rows.filter(F.col("reason").isNull()).select(
+        "document_id", *CONTENT_COLUMNS,
+        F.col("sales_person_id_").cast("int").alias("sales_person_id"),
+        F.col("lead_source_id_").cast("int").alias("lead_source_id"),
+        F.col("source_file_").alias("source_file"),
+        F.col("batch_id_").cast("bigint").alias("batch_id"),
+        F.col("loaded_at_").alias("loaded_at"),
     )
 
 
 def rejected_estimates(raw: DataFrame) -> DataFrame:
     """Raw rows (after null markers) that clean_estimates refuses, with the first failing field."""
-    _, reason = _typed_cells(raw)
-    refused = raw.select(*RAW_COLUMNS, reason.alias("reason")).filter(F.col("reason").isNotNull())
-    return normalize_null_tokens(refused)
+    refused = _typed_rows(raw, *RAW_COLUMNS).filter(F.col("reason").isNotNull())
+    return normalize_null_tokens(refused.select(*[F.col(f"{c}_").alias(c) for c in RAW_COLUMNS], "reason"))
 
 
 def newest_per_id(clean: DataFrame) -> DataFrame:
