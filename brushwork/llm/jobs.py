@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brushwork.llm import bpe, exact_dedup, licences, mixing, neighbours, secrets, similar, toxicity, warc
+from brushwork.llm import bpe, codebooks, exact_dedup, licences, mixing, neighbours, secrets, similar, toxicity, url_filter, warc
 from brushwork.session import read_table
 
 
@@ -82,3 +83,27 @@ def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def find_licences(spark: SparkSession, folder: str) -> DataFrame:
     """Every paragraph of the documents that states a licence."""
     return licences.find_licences(read_table(spark, folder, "documents"))
+
+
+def compress_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's code in 16 parts, its error, and a digest of the codebooks that decode it."""
+    coded, books = codebooks.compress(read_table(spark, folder, "embeddings"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return codebooks.label_errors(coded).select(
+        "vec_id", F.lower(F.hex("codes")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+#: Which parts of the web to take and which to leave out: host, path and verdict.
+URL_RULES = [
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+]
+
+
+def filter_page_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether to take every page, by rules and by what they teach about the other URLs of each host."""
+    return url_filter.filter_urls(read_table(spark, folder, "pages"), URL_RULES)
