@@ -11,6 +11,8 @@ import json
 import re
 import unicodedata
 from collections.abc import Iterator
+from functools import cached_property
+from heapq import heappop, heappush
 from itertools import chain
 
 import numpy as np
@@ -28,6 +30,8 @@ NO_RANK = np.iinfo(np.int64).max
 REMEMBERED_RUNS = 300_000
 #: Python's own split() also breaks at these, which are no white space to the vocabulary.
 NO_SPACE = re.compile("[\x1c-\x1f]")
+#: Words of more bytes are merged by themselves, since every round would go over all of a long word.
+LONG_WORD = 1_000
 #: Texts encoded at a time within an Arrow batch.
 TEXTS_AT_ONCE = 500
 
@@ -72,14 +76,51 @@ class WordBpe:
             np.minimum.at(first_use, side, np.arange(len(keys)))
         self.everywhere = first_use[self.made] > self.ranks
 
+    @cached_property
+    def rules(self) -> dict[int, tuple[int, int]]:
+        """Rank and product of each pair."""
+        return dict(zip(self.keys.tolist(), zip(self.ranks.tolist(), self.made.tolist())))
+
+    def merge_long(self, word: bytes) -> list[int]:
+        """Token ids of one long word: a queue gives the next pair, so that each merge looks at its neighbours only."""
+        raw = np.frombuffer(word, np.uint8)
+        symbols = [*self.inner[raw[:-1]].tolist(), int(self.final[raw[-1]])]
+        before, after = list(range(-1, len(symbols) - 1)), list(range(1, len(symbols) + 1))
+        queue: list[tuple[int, int, int]] = []
+
+        def offer(left: int, right: int) -> None:
+            if left >= 0 and right < len(symbols):
+                key = symbols[left] * KEY + symbols[right]
+                if key in self.rules:
+                    heappush(queue, (self.rules[key][0], left, key))
+
+        for left in range(len(symbols) - 1):
+            offer(left, left + 1)
+        while queue:
+            _, left, key = heappop(queue)
+            right = after[left]
+            if symbols[left] < 0 or right == len(symbols) or symbols[left] * KEY + symbols[right] != key:
+                continue
+            symbols[left], symbols[right] = self.rules[key][1], -1
+            after[left] = after[right]
+            if after[left] < len(symbols):
+                before[after[left]] = left
+            offer(before[left], left)
+            offer(left, after[left])
+        return [s for s in symbols if s >= 0]
+
     def merge(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of non-empty words, one word after another, and how many each has."""
         lengths = np.fromiter(map(len, words), np.int64, len(words))
-        raw = np.frombuffer(b"".join(words), np.uint8)
-        symbols, last = self.inner[raw], np.cumsum(lengths) - 1
-        symbols[last] = self.final[raw[last]]
-        word = np.repeat(np.arange(len(words)), lengths)
+        short = np.flatnonzero(lengths <= LONG_WORD)
         done: list[tuple[np.ndarray, np.ndarray]] = []
+        for k in np.flatnonzero(lengths > LONG_WORD):
+            ids = np.array(self.merge_long(words[k]), np.int64)
+            done.append((np.full(len(ids), k), ids))
+        raw = np.frombuffer(b"".join(words[k] for k in short), np.uint8)
+        symbols, last = self.inner[raw], np.cumsum(lengths[short]) - 1
+        symbols[last] = self.final[raw[last]]
+        word = np.repeat(short, lengths[short])
         while len(symbols):
             key = symbols[:-1] * KEY + symbols[1:]
             at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)

@@ -89,5 +89,5 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_epochs: int = M
     given = rows.groupBy("source_key").agg(F.sum(F.when(again, F.col("size")).otherwise(0)).alias("given"))
     rows = rows.join(stored(given, "mix-given"), "source_key")
     again = again | (~F.col("large") & (middle <= F.col("rest") - F.col("given")))
-    copies = (F.col("whole") + again.cast("int")).cast("long")
+    copies = F.least(F.col("whole") + again.cast("int"), F.lit(max_epochs)).cast("long")
     return rows.select("doc_id", "size", "source_size", "target", (copies * F.col("size")).alias("taken"), copies.alias("copies"))

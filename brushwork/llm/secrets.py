@@ -7,8 +7,10 @@ import hashlib
 import random
 import re
 import string
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -200,9 +202,13 @@ def scan(docs: DataFrame, net: Network) -> DataFrame:
                     text = text or ""
                     spans = fixed_spans(text)
                     fixed.append(spans)
+                    # How far the spans reach that begin no later than each one.
+                    begins = sorted(s for s, _, _ in spans)
+                    reach = list(accumulate((e for _, e, _ in sorted(spans)), max))
                     for m in CANDIDATE.finditer(text):
                         a, b = m.span()
-                        if all(b <= s or e <= a for s, e, _ in spans):
+                        before = bisect_left(begins, b)
+                        if not before or reach[before - 1] <= a:
                             owners.append(row)
                             places.append((a, b, 3))
                             findings.append(Finding(text[max(0, a - CONTEXT) : a], m[0], text[b : b + CONTEXT]))

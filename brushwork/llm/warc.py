@@ -1,8 +1,8 @@
 """Web archives: writing pages as WARC records, reading them back, and one global capture index.
 
 Archives are written and read by Spark's text source, whose line separator is
-the end of one record and the begin of the next. A page that could hold that
-separator, or form one with what stands around it, is stored with chunked
+the version line that begins every record. A page that could hold that
+line, or form one with what stands around it, is stored with chunked
 transfer coding, which breaks it up.
 """
 
@@ -22,7 +22,8 @@ from brushwork.llm.storage import stored
 from brushwork.session import fresh_dir
 
 VERSION, BLANK = "WARC/1.0\r\n", "\r\n\r\n"
-SEPARATOR = BLANK + VERSION
+#: Its letters occur once each where a record begins, so a reader that meets part of it needs no look back.
+SEPARATOR = VERSION
 #: What every separator holds, in the two parts that chunks keep apart.
 BROKEN = "WARC", "/1.0"
 #: Pages of equal content are counted in so many parts before the parts meet.
@@ -86,7 +87,7 @@ def write_archives(pages: DataFrame, captured_at: str, min_revisit_bytes: int =
         F.lit(f"\r\nWARC-Record-ID: <{RECORD_ID}"),
         F.coalesce(F.col("page_id").cast("string"), F.lit("")),
         F.lit(f">\r\nWARC-Date: {captured_at}\r\nWARC-Target-URI: "),
-        F.regexp_replace("url", r"[\x00-\x20]+", "%20"),
+        F.regexp_replace(F.regexp_replace("url", r"[\x00-\x20]+", "%20"), r"WARC/1\.0$", "WARC/1%2E0"),
         F.lit("\r\nWARC-Payload-Digest: sha1:"),
         F.col("digest"),
         F.when(revisit, F.concat(F.lit(f"\r\nWARC-Profile: http://netpreserve.org/warc/1.0/revisit/identical-payload-digest\r\nWARC-Refers-To: <{RECORD_ID}"), F.col("first").cast("string"), F.lit(">"))).otherwise(""),
@@ -108,7 +109,7 @@ def _fields(head: bytes) -> dict[str, str]:
 def parse_record(value: bytes) -> tuple[dict[str, str], int, bytes | None]:
     """A record's header, its full payload's size, and the payload, which a revisit lacks."""
     head, _, rest = value.partition(BLANK.encode())
-    fields = _fields(b"\r\n" + head.removeprefix(VERSION.encode()))
+    fields = _fields(b"\r\n" + head)
     http, _, payload = rest[: int(fields["content-length"])].partition(BLANK.encode())
     answer = _fields(http)
     if fields["warc-type"] == "revisit":
@@ -148,6 +149,8 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     names = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url", "captured_at", "html"]
     types = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.string(), pa.string(), pa.string()]
     lines = spark.read.schema("value string").option("lineSep", SEPARATOR).text(folder)
+    # Nothing stands before an archive's first record.
+    lines = lines.where(F.col("value") != "")
     return lines.select(F.col("value").cast("binary")).mapInArrow(records, INDEX.replace("url_key", "url") + ", html string")
 
 

@@ -1,5 +1,6 @@
 import os
 import random
+import time
 
 import pytest
 from tokenizers import Tokenizer
@@ -18,7 +19,8 @@ def _texts():
     gaps = ["", " ", "  ", "\n", "\t", "\x1c", "\x1f", "\x0b", "\x85", " ", " ", "　", "\0"]
     texts = ["".join(draw.choice(odd) + draw.choice(gaps) for _ in range(draw.randrange(30))) for _ in range(1500)]
     texts += ["".join(chr(draw.choice([draw.randrange(32, 0x3000), draw.randrange(32, 127)])) for _ in range(60)) for _ in range(1500)]
-    return [*texts, "", None, "ab" * 20_000, "The quick brown fox. " * 5000]
+    long_words = ["".join(draw.choice(letters) for _ in range(n)) for letters in ("abcdefghijklmnopqrstuvwxyz", "etaoinsh", "aé中") for n in (995, 1001, 30_000)]
+    return [*texts, *long_words, "a" * 5001, "", None, "ab" * 20_000, "The quick brown fox. " * 5000]
 
 
 def test_encodes_and_decodes_like_the_public_library(spark, vocabulary):
@@ -32,5 +34,15 @@ def test_encodes_and_decodes_like_the_public_library(spark, vocabulary):
         assert row.decoded == library.decode(ids, skip_special_tokens=False)
 
 
+def test_a_very_long_word_takes_no_longer_than_many_short_ones(vocabulary):
+    draw = random.Random(1)
+    model = bpe.read_vocabulary(vocabulary)
+    assert model.rules
+    word = "".join(draw.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(80_000)).encode()
+    begin = time.perf_counter()
+    model.merge([word])
+    assert time.perf_counter() - begin < 2
+
+
 def test_no_documents(spark, vocabulary):
     assert bpe.encode_documents(spark.createDataFrame([], "text string"), vocabulary).collect() == []

@@ -53,3 +53,9 @@ def test_no_documents_and_no_words(spark):
     assert mixing.mix(spark.createDataFrame([], schema)).collect() == []
     out = mixing.mix(spark.createDataFrame([(1, "a", None), (2, None, "")], schema)).collect()
     assert {(r.doc_id, r.size, r.target, r.taken) for r in out} == {(1, 0, 0.0, 0), (2, 0, 0.0, 0)}
+
+
+def test_empty_documents_are_not_repeated_beyond_the_cap(spark):
+    rows = [(1, "big", "w " * 900), (2, "tiny", "one"), (3, "tiny", ""), (4, "tiny", None)]
+    copies = {r.doc_id: r.copies for r in mixing.mix(spark.createDataFrame(rows, "doc_id long, source string, text string")).collect()}
+    assert copies[2] == 3 and max(copies.values()) == 3

@@ -1,6 +1,7 @@
 """All credentials here are made up for the tests."""
 
 import hashlib
+import time
 
 import pytest
 
@@ -52,5 +53,13 @@ def test_network_adds_spans_in_texts(spark, network):
     assert out[2].spans == "" and out[2].n_learned == 0
 
 
+def test_long_lists_of_checksums(spark, network):
+    lines = [hashlib.sha256(str(k).encode()).hexdigest() + f"  file{k}.bin" for k in range(120_000)]
+    docs = spark.createDataFrame([(1, "\n".join(lines))], "doc_id long, text string")
+    begin = time.perf_counter()
+    assert secrets.scan(docs, network).select("n_hex").collect() == [(120_000,)]
+    assert time.perf_counter() - begin < 30
+
+
 def test_no_documents(spark, network):
     assert secrets.scan(spark.createDataFrame([], "doc_id long, text string"), network).collect() == []

@@ -2,6 +2,8 @@ import base64
 import hashlib
 import random
 
+from pyspark.sql import functions as F
+
 from brushwork.llm import warc
 
 PAGES = {
@@ -13,6 +15,7 @@ PAGES = {
     6: ("http://c.example/", f"{warc.SEPARATOR}"),
     7: ("http://d.example/ sp\r\nace", "\r\n\r\nWARC/1.0 \r\n\r\n\n\r"),
     8: ("", "long " * 100_000),
+    10: ("http://e.example/WARC/1.0", "a page whose address ends like a record begins"),
     9: ("http://c.example/", f"one{warc.SEPARATOR}two{warc.SEPARATOR}"),
 }
 
@@ -43,6 +46,13 @@ def test_pages_that_form_separators_with_their_surroundings(spark):
     assert {r.page_id: r.html for r in _archive(spark, pages).collect()} == {k: t for k, (_, t) in pages.items()}
 
 
+def test_many_records_that_end_in_line_breaks(spark):
+    """Revisits have no payload, so that their records end in several line breaks."""
+    pages = spark.range(600_000, numPartitions=2).select(F.col("id").alias("page_id"), F.lit("http://a.example/").alias("url"), F.when(F.col("id") % 2 == 0, "same").otherwise(F.concat("id", F.lit("\r\n\r\n"))).alias("html"))
+    records = warc.read_archives(spark, warc.write_archives(pages, "2026-01-01T00:00:00Z"))
+    assert records.agg(F.count("*"), F.count_distinct("page_id"), F.count("refers_to")).first()[:] == (600_000, 600_000, 299_999)
+
+
 def test_small_payloads_are_stored_whole_on_request(spark):
     out = {r.page_id: r.record_type for r in _archive(spark, PAGES, min_revisit_bytes=20).collect()}
     assert [k for k, kind in out.items() if kind == "revisit"] == [9]
