@@ -9,6 +9,7 @@ import pytest
 
 from brushwork.operators import cleaning
 from brushwork.plans import refresh
+from brushwork.plans.table_set import TableSet
 
 RAW_SCHEMA = (
     "document_id string, client_name string, expires_date string, status string, estimate_amount string, "
@@ -110,7 +111,7 @@ def test_refresh_switches_versions_last(spark, raw, scratch, monkeypatch):
     def run(rows):
         return refresh.run_refresh(spark, rows, tags, people, sources, scratch)
 
-    first = run(raw)
+    run(raw)
     table = sorted(map(tuple, refresh.read_current(spark, scratch).collect()))
     assert {r[0]: r[6] for r in table} == {2544: 7, 2545: None, 2550: None}
     assert refresh.read_current(spark, scratch, "rejected_estimates").count() == 4
@@ -118,9 +119,11 @@ def test_refresh_switches_versions_last(spark, raw, scratch, monkeypatch):
     monkeypatch.setattr(refresh, "check_foreign_key_tags", lambda *tables: 1 / 0)
     with pytest.raises(ZeroDivisionError):
         run(raw.limit(1))
-    assert refresh.current_version(spark, scratch) == first
+    assert TableSet(spark, scratch).number == 1
+    assert sorted(map(tuple, refresh.read_current(spark, scratch).collect())) == table
     monkeypatch.undo()
-    assert run(raw) == refresh.current_version(spark, scratch) != first
+    run(raw)
+    assert TableSet(spark, scratch).number == 2
     assert sorted(map(tuple, refresh.read_current(spark, scratch).collect())) == table
 
 
