@@ -246,6 +246,10 @@ def suggest_lead_sources(spark, base):
     return clients.suggest_lead_sources(_refreshed(spark, base), _dim(spark, base, "lead_sources"))
 
 
+def match_clients(spark, base):
+    return clients.match_clients(_clean(spark, base))
+
+
 # Statistics
 def approx_amount_quantiles(spark, base):
     return stats.approx_amount_quantiles(_refreshed(spark, base))

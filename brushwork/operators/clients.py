@@ -13,7 +13,9 @@ from pyspark.sql.window import WindowSpec
 
 from brushwork.functions import client_key, month_of
 from brushwork.functions.joins import bounded_broadcast
-from brushwork.session import cut_lineage
+from brushwork.operators.cleaning import CLEAN_ROWS_SQL
+from brushwork.operators.graphs import connected, with_least
+from brushwork.session import cut_lineage, stored
 
 VALUE_TYPE = "decimal(28,2)"
 
@@ -142,3 +144,33 @@ def suggest_lead_sources(clean: DataFrame, sources: DataFrame) -> DataFrame:
         source["lead_source_id"].cast("int").alias("suggested_source_id"),
         source["document_id"].alias("from_document_id"),
     )
+
+
+def match_clients(clean: DataFrame) -> DataFrame:
+    """Client keys that re-exported estimates show to be one client, under the smallest of its keys.
+
+    Keys seen under one estimate id are linked, and a client is all keys that
+    links join, directly or not. Returns client_key, client_id and estimates (the
+    distinct estimate ids with that key). Rows without an id link nothing, and a
+    key without links is a client of its own.
+    """
+    seen = stored(with_client_key(clean).select("document_id", "client_key").distinct(), "client-keys")
+    named = seen.where("document_id IS NOT NULL").select(F.col("document_id").alias("a"), F.col("client_key").alias("b"))
+    # Linking every key of an estimate to the smallest one joins them all.
+    links = with_least(named).select(F.col("b").alias("a"), F.col("least").alias("b"))
+    clients = connected(links).withColumnsRenamed({"node": "client_key", "component": "client_id"})
+    keys = seen.groupBy("client_key").agg(F.count("document_id").alias("estimates"))
+    return keys.join(clients, "client_key", "left").select("client_key", F.coalesce("client_id", "client_key").alias("client_id"), "estimates")
+
+
+# Reference SQL (DuckDB) over a view raw_estimates: all pairs of keys that links join.
+MATCH_CLIENTS_SQL = f"""
+WITH RECURSIVE keyed AS (
+  SELECT DISTINCT document_id, lower(regexp_replace(regexp_replace(nfc_normalize(client_name), '^\\s+|\\s+$', '', 'g'), '\\s+', ' ', 'g')) AS client_key
+  FROM ({CLEAN_ROWS_SQL}) c WHERE client_name IS NOT NULL),
+links AS (SELECT DISTINCT a.client_key AS x, b.client_key AS y FROM keyed a JOIN keyed b USING (document_id)),
+joined AS (SELECT x, y FROM links UNION SELECT j.x, l.y FROM joined j JOIN links l ON l.x = j.y)
+SELECT k.client_key, least(k.client_key, COALESCE(min(j.y), k.client_key)) AS client_id, k.estimates
+FROM (SELECT client_key, COUNT(document_id) AS estimates FROM keyed GROUP BY client_key) k
+LEFT JOIN joined j ON j.x = k.client_key GROUP BY k.client_key, k.estimates
+"""

@@ -216,9 +216,3 @@ def estimate_delta(published: DataFrame, current: DataFrame) -> DataFrame:
     new = current.select(*BUSINESS_COLUMNS, F.struct(*values).alias("_new")).join(old, "document_id", "left")
     action = F.when(F.col("_old").isNull(), F.lit("insert")).when(~F.col("_old").eqNullSafe(F.col("_new")), F.lit("update"))
     return new.select(*BUSINESS_COLUMNS, action.alias("action")).filter(F.col("action").isNotNull())
-
-
-def publish_delta(spark: SparkSession, published: DataFrame, delta: DataFrame, folder: str) -> DataFrame:
-    """Write the published table with a delta applied to a new folder; applying it again changes nothing."""
-    kept = published.select(*BUSINESS_COLUMNS).join(delta.select("document_id"), "document_id", "left_anti")
-    return write_snapshot(spark, kept.unionByName(delta.select(*BUSINESS_COLUMNS)), folder)

@@ -74,3 +74,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder under the work folder for one run of one job."""
     return os.path.join(work_dir(spark), f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write `df` as Parquet to a new folder of the work folder and return it read from there.
+
+    As `cut_lineage`, but later steps read only the columns that they need, and
+    the planner knows the table's size.
+    """
+    path = fresh_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

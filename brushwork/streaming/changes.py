@@ -3,11 +3,12 @@
 The result must not depend on how the feed is split into micro-batches: a
 late change with a lower seq loses to one applied before, and a second
 change with the same (document_id, seq) makes both unusable, even when the
-first was applied long ago. So the stream keeps every change in a log table,
-and for the keys a micro-batch touches it recomputes their rows from the
-base snapshot and their whole log, exactly as the batch job does. Untouched
-keys keep their rows. Each micro-batch writes a new snapshot version; the
-log is written with dynamic partition overwrite, so replays are harmless.
+first was applied long ago. So the stream keeps every change in a log, and for
+the keys a micro-batch touches it recomputes their rows from the base snapshot
+and their whole log, exactly as the batch job does. Base, log and snapshot share
+their buckets: a micro-batch reads and writes only those of the keys it touches.
+It switches to all its changes at once and notes its number with them, so a
+batch that is replayed after that does nothing.
 """
 
 from __future__ import annotations
@@ -19,13 +20,15 @@ from brushwork.functions.joins import bounded_broadcast
 from brushwork.operators.cleaning import BUSINESS_COLUMNS
 from brushwork.operators.quality import change_feed_errors
 from brushwork.operators.tables import apply_changes
+from brushwork.plans.table_set import BUCKETS, TableSet, bucket_of, touched_buckets
 from brushwork.session import cut_lineage
 from brushwork.streaming.ingest import feed_id
-from brushwork.streaming.versions import VersionedTable, read_latest
 
 CHANGE_COLUMNS = BUSINESS_COLUMNS + ("op", "seq", "changed_at")
 # Largest number of touched keys that is broadcast to the log and snapshot joins.
 TOUCHED_BROADCAST_ROWS = 1_000_000
+# The bucket of changes without a key.
+NO_KEY = BUCKETS
 
 
 def new_errors(log: DataFrame, epoch: int) -> DataFrame:
@@ -44,49 +47,49 @@ def new_errors(log: DataFrame, epoch: int) -> DataFrame:
     return alone.unionByName(repeated.select("document_id", "seq", "op", "changed_at", F.lit("repeated_seq").alias("error")))
 
 
-def merge_batch(spark: SparkSession, batch: DataFrame, epoch: int, feed: str, base: DataFrame,
-                log_table: str, refused_table: str, snapshot: VersionedTable) -> None:
+def _bucketed(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("bucket", F.coalesce(bucket_of(F.col("document_id")), F.lit(NO_KEY)))
+
+
+def merge_batch(tables: TableSet, batch: DataFrame, epoch: int, feed: str, base: DataFrame) -> None:
     """Apply one micro-batch of changes: log them, set refused ones aside, rebuild the rows of the keys they touch."""
+    tables.reload()
+    if tables.notes.get(feed, -1) >= epoch:
+        return
+    if "base" not in tables.tables:
+        tables.put_buckets("base", _bucketed(base.select(*BUSINESS_COLUMNS)), [])
+        tables.tables["snapshot"] = tables.tables["base"]
     logged = batch.select(*CHANGE_COLUMNS, F.lit(feed).alias("feed"), F.lit(epoch).cast("bigint").alias("stream_batch"))
-    _write_batch(logged, log_table)
-    log = spark.read.parquet(log_table).filter(F.col("feed") == feed).select(*CHANGE_COLUMNS, "stream_batch")
-    touched = spark.read.parquet(log_table).filter(
-        (F.col("feed") == feed) & (F.col("stream_batch") == epoch) & F.col("document_id").isNotNull()
-    ).select("document_id").distinct()
+    logged = cut_lineage(_bucketed(logged))
+    buckets = touched_buckets(logged)
+    tables.put_buckets("log", logged, buckets, add=True)
+    touched = logged.where("document_id IS NOT NULL").select("document_id").distinct()
     touched = bounded_broadcast(cut_lineage(touched), TOUCHED_BROADCAST_ROWS)
-    # The version before this batch: a replayed batch must not read the version it rewrites.
-    current = read_latest(spark, snapshot.root, below=epoch)
-    if current is None:
-        current = base
-    theirs = log.join(touched, "document_id", "left_semi")
-    unkeyed = log.filter(F.col("document_id").isNull() & (F.col("stream_batch") == epoch))
+    theirs = tables.read("log", buckets).filter(F.col("feed") == feed).join(touched, "document_id", "left_semi")
+    unkeyed = logged.where("document_id IS NULL").select(*theirs.columns)
     refused = new_errors(theirs.unionByName(unkeyed), epoch)
-    _write_batch(refused.withColumns({"feed": F.lit(feed), "stream_batch": F.lit(epoch).cast("bigint")}), refused_table)
-    rebuilt = apply_changes(base.join(touched, "document_id", "left_semi"), theirs)
-    kept = current.join(touched, "document_id", "left_anti")
-    snapshot.write(kept.unionByName(rebuilt).select(*BUSINESS_COLUMNS), epoch)
-
-
-def _write_batch(rows: DataFrame, table: str) -> None:
-    """Write a micro-batch's rows to its own partition, replacing an earlier try."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy("feed", "stream_batch").parquet(table)
-
-
-def stream_apply_changes(spark: SparkSession, changes: DataFrame, base: DataFrame, log_table: str,
-                         refused_table: str, snapshot_root: str, checkpoint: str, trigger: dict | None = None):
-    """Start merging a streaming change feed into versions of the snapshot under `snapshot_root`.
-
-    `base` is the snapshot before any change (document_id unique, non-NULL);
-    it should be a stored table, since every micro-batch reads the rows of
-    the keys it touches from it. Changes that cannot be applied go to `refused_table`
-    with their reason.
+    tables.put_buckets("refused_changes", _bucketed(refused), [], add=True)
+    rebuilt = apply_changes(tables.read("base", buckets).join(touched, "document_id", "left_semi"), theirs)
+    kept = tables.read("snapshot", buckets).join(touched, "document_id", "left_anti")
+    tables.put_buckets("snapshot", _bucketed(kept.unionByName(rebuilt).select(*BUSINESS_COLUMNS)), buckets)
+    tables.notes[feed] = epoch
+    tables.switch()
+    tables.remove_replaced()
+
+
+def stream_apply_changes(spark: SparkSession, changes: DataFrame, base: DataFrame, root: str, checkpoint: str,
+                         trigger: dict | None = None):
+    """Start merging a streaming change feed into the `snapshot` of the table set under `root`.
+
+    `base` is the snapshot before any change (document_id unique, non-NULL); it
+    is copied on the first start. Changes that cannot be applied go to
+    `refused_changes` with their reason.
     """
     feed = feed_id(checkpoint)
-    snapshot = VersionedTable(spark, snapshot_root)
+    tables = TableSet(spark, root)
 
     def each_batch(batch: DataFrame, epoch: int) -> None:
-        merge_batch(spark, batch, epoch, feed, base, log_table, refused_table, snapshot)
+        merge_batch(tables, batch, epoch, feed, base)
 
     writer = changes.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"processingTime": "1 second"})).start()

@@ -3,7 +3,7 @@
 The aggregation state lives in Spark's state store, sharded by the grouping
 key and saved with the checkpoint, so a restart neither loses nor recounts a
 row. The results are small (one row per lead source, or per source and
-month), so each micro-batch writes the whole result as a new table version.
+month), so each micro-batch replaces the whole result table.
 """
 
 from __future__ import annotations
@@ -14,17 +14,31 @@ from pyspark.sql import functions as F
 from brushwork.functions.joins import with_dimension_name
 from brushwork.operators.cleaning import clean_estimates
 from brushwork.operators.reports import VALUE_TYPE, spend_by
-from brushwork.streaming.versions import VersionedTable
+from brushwork.plans.table_set import TableSet
 
 
-def _complete_to_versions(spark: SparkSession, result: DataFrame, root: str, checkpoint: str,
-                          finish=None, trigger: dict | None = None):
-    table = VersionedTable(spark, root)
+RESULT = "result"
+
+
+def read_result(spark: SparkSession, root: str) -> DataFrame | None:
+    """The current result of a report stream, None before its first micro-batch."""
+    return TableSet(spark, root).read(RESULT)
+
+
+def _to_result(spark: SparkSession, report: DataFrame, mode: str, root: str, checkpoint: str, result, trigger: dict | None):
+    """Start a stream whose micro-batches replace the result table by `result(old table or None, batch)`.
+
+    A replayed micro-batch gives the same table again.
+    """
+    tables = TableSet(spark, root)
 
     def each_batch(batch: DataFrame, epoch: int) -> None:
-        table.write(finish(batch) if finish else batch, epoch)
+        tables.reload()
+        tables.put(RESULT, result(tables.read(RESULT), batch))
+        tables.switch()
+        tables.remove_replaced()
 
-    writer = result.writeStream.outputMode("complete").foreachBatch(each_batch).option("checkpointLocation", checkpoint)
+    writer = report.writeStream.outputMode(mode).foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"processingTime": "1 second"})).start()
 
 
@@ -40,23 +54,23 @@ def running_source_totals(raw: DataFrame) -> DataFrame:
 
 def stream_running_source_totals(spark: SparkSession, raw: DataFrame, root: str, checkpoint: str,
                                  trigger: dict | None = None):
-    """Start keeping the running totals of a streaming raw table as versions under `root`."""
-    return _complete_to_versions(spark, running_source_totals(raw), root, checkpoint, trigger=trigger)
+    """Start keeping the running totals of a streaming raw table under `root`."""
+    return _to_result(spark, running_source_totals(raw), "complete", root, checkpoint, lambda old, batch: batch, trigger)
 
 
 def stream_monthly_spend(spark: SparkSession, costs: DataFrame, sources: DataFrame, root: str, checkpoint: str,
                          trigger: dict | None = None):
-    """Start keeping monthly spend per lead source of a streaming cost table, as versions under `root`.
+    """Start keeping monthly spend per lead source of a streaming cost table under `root`.
 
     Bills for any month, however old, update their month: there is no
     watermark, and the state holds one row per source and month.
     """
 
-    def named(batch: DataFrame) -> DataFrame:
+    def named(old: DataFrame | None, batch: DataFrame) -> DataFrame:
         s = with_dimension_name(batch, "lead_source_id", sources, "lead_source")
         return s.select("lead_source_id", "lead_source", "month", "bills", "spend")
 
-    return _complete_to_versions(spark, spend_by(costs, monthly=True), root, checkpoint, named, trigger)
+    return _to_result(spark, spend_by(costs, monthly=True), "complete", root, checkpoint, named, trigger)
 
 
 def stream_dedup_estimates(raw: DataFrame, output: str, checkpoint: str, trigger: dict | None = None):
@@ -83,9 +97,15 @@ def hourly_arrivals(exports: DataFrame, lateness: str = "6 hours") -> DataFrame:
     )
 
 
-def stream_hourly_arrivals(exports: DataFrame, output: str, checkpoint: str, lateness: str = "6 hours",
+def stream_hourly_arrivals(spark: SparkSession, exports: DataFrame, root: str, checkpoint: str, lateness: str = "6 hours",
                            trigger: dict | None = None):
-    """Start appending each closed hour's file count to a Parquet table, once the watermark passes it."""
-    writer = hourly_arrivals(exports, lateness).writeStream.format("parquet")
-    writer = writer.option("path", output).option("checkpointLocation", checkpoint).outputMode("append")
-    return writer.trigger(**(trigger or {"processingTime": "1 second"})).start()
+    """Start keeping each hour's file count under `root`, the newest hours included.
+
+    The stream gives every hour that a micro-batch changes; hours that the
+    watermark has passed leave its state and stay as they are.
+    """
+
+    def merged(old: DataFrame | None, batch: DataFrame) -> DataFrame:
+        return batch if old is None else old.join(batch.select("hour_start"), "hour_start", "left_anti").unionByName(batch)
+
+    return _to_result(spark, hourly_arrivals(exports, lateness), "update", root, checkpoint, merged, trigger)

@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brushwork.llm import bpe, exact_dedup, jobs, mixing, similar, toxicity
-from brushwork.llm.storage import stored
-from brushwork.session import read_table
+from brushwork.session import read_table, stored
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

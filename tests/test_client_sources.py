@@ -6,6 +6,8 @@ from decimal import Decimal
 
 from brushwork.operators import clients, quality, tables
 from brushwork.operators.cleaning import BUSINESS_COLUMNS
+from brushwork.plans.publish import publish
+from brushwork.plans.table_set import TableSet
 
 CLEAN = (
     "document_id bigint, client_name string, expires_date date, status string, amount decimal(18,2), "
@@ -75,6 +77,17 @@ def test_published_table_catches_up(spark, scratch):
     delta = tables.estimate_delta(published, current)
     actions = {r.document_id: r.action for r in delta.collect()}
     assert actions == {n[0]: "update" if k < 40 else "insert" for k, n in enumerate(now) if k >= 40 or n != old[k]}
-    after = tables.publish_delta(spark, published, delta, f"{scratch}/after")
-    assert sorted(map(repr, after.collect())) == sorted(map(repr, current.collect()))
-    assert tables.estimate_delta(after, current).count() == 0
+
+
+def test_publication_writes_changed_buckets_only(spark, scratch):
+    rows = _estimates(60)
+    later = [(*r[:3], "draft", *r[4:]) if r[0] == 7000 else r for r in rows] + [(7001, "New", None, None, None, None, None, None)]
+    first, second = (spark.createDataFrame(r, CLEAN) for r in (rows, later))
+    assert publish(spark, first, scratch).count() == 60
+    before = TableSet(spark, scratch).tables["published"]["folders"]
+    assert {(r.document_id, r.action) for r in publish(spark, second, scratch).collect()} == {(7000, "update"), (7001, "insert")}
+    published = TableSet(spark, scratch)
+    assert sorted(map(repr, published.read("published").collect())) == sorted(map(repr, second.collect()))
+    after = published.tables["published"]["folders"]
+    assert {b for b in before if before[b] != after[b]} == {str(7000 // 1024)}
+    assert publish(spark, second, scratch).count() == 0

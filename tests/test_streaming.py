@@ -5,11 +5,11 @@ from decimal import Decimal
 
 from brushwork.operators import cleaning, tables
 from brushwork.operators.cleaning import BUSINESS_COLUMNS
+from brushwork.plans.table_set import TableSet
 from brushwork.sources import exports
 from brushwork.streaming import changes as change_stream
 from brushwork.streaming import files as file_stream
 from brushwork.streaming import ingest, reports
-from brushwork.streaming.versions import read_latest
 
 HEADER = "Document Id,Client Name,Estimate Expires Date,Status,Estimate Amount"
 ONCE = {"availableNow": True}
@@ -128,17 +128,19 @@ def test_change_stream_equals_batch_merge_whatever_the_split(spark, scratch):
         [_c(2, 1, "upsert", Decimal("9.00")), _c(3, 1, "upsert", Decimal("3.00")), _c(4, 1, "merge")],
     ]
     source = f"{scratch}/changes"
-    root, log, ckpt = f"{scratch}/snap", f"{scratch}/log", f"{scratch}/ckpt"
+    root, ckpt = f"{scratch}/snap", f"{scratch}/ckpt"
     for i, batch in enumerate(batches):
         spark.createDataFrame(batch, CHANGES).coalesce(1).write.parquet(f"{source}/part{i}")
         stream = spark.readStream.schema(CHANGES).parquet(f"{source}/part*")
-        _run(change_stream.stream_apply_changes(spark, stream, base, log, f"{scratch}/refused", root, ckpt, trigger=ONCE))
+        _run(change_stream.stream_apply_changes(spark, stream, base, root, ckpt, trigger=ONCE))
+        if i == 1:
+            _forget_last_commit(ckpt)
     everything = spark.createDataFrame([c for b in batches for c in b], CHANGES)
     want = sorted(tuple(r) for r in tables.apply_changes(base, everything).select(*BUSINESS_COLUMNS).collect())
-    got = sorted(tuple(r) for r in read_latest(spark, root).select(*BUSINESS_COLUMNS).collect())
+    got = sorted(tuple(r) for r in TableSet(spark, root).read("snapshot").select(*BUSINESS_COLUMNS).collect())
     assert got == want
     assert {r[0]: r[4] for r in got} == {1: Decimal("2.50"), 3: Decimal("3.00")}
-    refused = spark.read.parquet(f"{scratch}/refused").select("document_id", "seq", "error").collect()
+    refused = TableSet(spark, root).read("refused_changes").select("document_id", "seq", "error").collect()
     assert sorted(map(tuple, refused), key=str) == [(1, 5, "repeated_seq"), (1, 5, "repeated_seq"), (4, 1, "bad_op"), (None, 1, "null_key")]
 
 
@@ -158,5 +160,5 @@ def test_dedup_and_totals_streams_across_restarts(spark, scratch):
         _run(reports.stream_dedup_estimates(stream, out, f"{scratch}/ckpt1", trigger=ONCE))
         _run(reports.stream_running_source_totals(spark, stream, totals, f"{scratch}/ckpt2", trigger=ONCE))
     assert sorted(r.document_id for r in spark.read.parquet(out).collect()) == [1, 2]
-    got = {r.lead_source_id: (r.rows, r.issued, r.issued_value) for r in read_latest(spark, totals).collect()}
+    got = {r.lead_source_id: (r.rows, r.issued, r.issued_value) for r in reports.read_result(spark, totals).collect()}
     assert got == {3: (3, 3, Decimal("15.00")), None: (1, 0, Decimal("0.00"))}
