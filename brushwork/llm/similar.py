@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from brushwork.llm.components import connected
-from brushwork.llm.storage import stored
+from brushwork.operators.graphs import connected
+from brushwork.session import stored
 
 #: A signature has BANDS * ROWS values; texts that agree in all values of a band are compared. At a
 #: similarity of 0.8, all bands miss a pair with a probability of 5e-5.

@@ -18,8 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brushwork.llm.storage import stored
-from brushwork.session import fresh_dir
+from brushwork.session import fresh_dir, stored
 
 VERSION, BLANK = "WARC/1.0\r\n", "\r\n\r\n"
 #: Its letters occur once each where a record begins, so a reader that meets part of it needs no look back.
