@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brushwork.sources.exports import PICKED_NAME
+from brushwork.sources.exports import PICKED_NAME, lines_of
 
 # The fixed schema of Spark's binaryFile source.
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -13,28 +13,32 @@ BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, co
 MAX_FILE_AGE = "36500d"
 
 
-def stream_files(spark: SparkSession, folder: str, with_content: bool = False,
-                 max_files_per_trigger: int | None = None, archive: str | None = None) -> DataFrame:
+def stream_files(spark: SparkSession, folder: str) -> DataFrame:
     """New picked files of `folder`: source_file (the name), path, length, modificationTime.
 
     Only the folder's own files are listed; a path is emitted once, even if a
-    file with the same name appears again. The file bytes are read only when
-    `with_content` is set. With `archive`, files are moved under that folder
-    after the batch that read them has committed.
+    file with the same name appears again. No file is opened.
     """
     reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("pathGlobFilter", "*.csv")
     # By default the source ignores files a week older than the newest one it has read.
-    reader = reader.option("maxFileAge", MAX_FILE_AGE)
+    files = reader.option("maxFileAge", MAX_FILE_AGE).load(folder)
+    name = F.regexp_extract("path", "([^/]*)$", 1)
+    files = files.select(name.alias("source_file"), "path", "length", "modificationTime")
+    return files.filter(F.col("source_file").rlike(PICKED_NAME) & (F.col("length") > 0))
+
+
+def stream_lines(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None, archive: str | None = None) -> DataFrame:
+    """The lines of new picked files of `folder`, each path once.
+
+    With `archive`, files are moved under that folder after the batch that read
+    them has committed.
+    """
+    reader = spark.readStream.option("lineSep", "\n").option("pathGlobFilter", "*.csv").option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if archive:
         reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive)
-    files = reader.load(folder)
-    name = F.regexp_extract("path", "([^/]*)$", 1)
-    cols = [name.alias("source_file"), "path", "length", "modificationTime"]
-    if with_content:
-        cols.append("content")
-    return files.select(*cols).filter(F.col("source_file").rlike(PICKED_NAME) & (F.col("length") > 0))
+    return lines_of(reader.text(folder))
 
 
 def list_new_files(spark: SparkSession, folder: str, output: str, checkpoint: str, trigger: dict | None = None):

@@ -13,7 +13,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from brushwork.sources import exports
-from brushwork.streaming.files import stream_files
+from brushwork.streaming.files import stream_lines
 
 
 def feed_id(checkpoint: str) -> str:
@@ -25,11 +25,10 @@ def stream_ingest(spark: SparkSession, folder: str, raw_table: str, audit_table:
                   archive: str | None = None, trigger: dict | None = None, max_files_per_trigger: int | None = None):
     """Start the stream that loads each new export file of `folder` once."""
     feed = feed_id(checkpoint)
-    files = stream_files(spark, folder, with_content=True, archive=archive,
-                         max_files_per_trigger=max_files_per_trigger)
+    lines = stream_lines(spark, folder, max_files_per_trigger, archive)
 
     def each_batch(batch: DataFrame, epoch: int) -> None:
-        exports.load_files(spark, batch, raw_table, audit_table, feed, epoch)
+        exports.load_lines(spark, exports.in_order(batch), raw_table, audit_table, feed, epoch)
 
-    writer = files.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
+    writer = lines.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"processingTime": "1 second"})).start()
