@@ -12,7 +12,7 @@ from brushwork.functions.joins import with_dimension_name
 from brushwork.operators import cleaning, clients, files, history, quality, reports, stats, tables
 from brushwork.operators.cleaning import LATEST_ROWS_SQL
 from brushwork.plans.refresh import REFRESHED_ROWS_SQL, read_current, refreshed_estimates, run_refresh
-from brushwork.session import fresh_dir, read_table
+from brushwork.session import fresh_dir, read_table, stored
 
 DEFAULT_AS_OF_SEQ = 4500
 DEFAULT_AS_OF_DATE = "2026-06-01"
@@ -53,7 +53,8 @@ def clean_estimates(spark, base):
 
 
 def rejected_estimates(spark, base):
-    return cleaning.rejected_estimates(_raw(spark, base))
+    """The refused raw rows with their reasons, written to a reject table of their own and read back from it."""
+    return stored(cleaning.rejected_estimates(_raw(spark, base)), "rejected-estimates")
 
 
 def latest_estimates(spark, base):

@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A file the loader picks: lowercase '.csv' name directly in the drop folder,
-# not hidden ('_' or '.' first) and not empty.
-PICKED_NAME = "^[^/_.][^/]*\\.csv$"
+from brushwork.sources.exports import PICKED_NAME
 
 
 def is_picked(name: Column, content: Column) -> Column:
+    """Whether the loader picks a file: its name fits and it is not empty."""
     return name.rlike(PICKED_NAME) & (F.octet_length(content) > 0)
 
 
