@@ -17,7 +17,7 @@ from brushwork.session import read_table, stored
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that the chain, trained on the labelled ones, finds toxic."""
-    labels = jobs.toxicity_labels(docs, read_table(spark, sf_dir, "labels"))
+    labels = jobs.toxicity_labels(read_table(spark, sf_dir, "labels"))
     return toxicity.drop_toxic(docs, toxicity.train(docs, labels, jobs.TOXICITY))
 
 
