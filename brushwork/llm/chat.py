@@ -29,10 +29,16 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"\[\\(\\*)" + SQUARE, "[$1")
 
 
-def format_conversations(turns: DataFrame, budget: int = 2048, history: int = 256) -> DataFrame:
+def estimated_tokens(text: Column) -> Column:
+    """At least one token per word and per four bytes, so that texts without spaces count by their length."""
+    return F.greatest(F.regexp_count(text, F.lit(r"\S+")), F.ceil(F.octet_length(text) / 4))
+
+
+def format_conversations(turns: DataFrame, budget: int = 2048, history: int = 256, tokens: str | None = None) -> DataFrame:
     """Format conversations (conv_id, turn, role, text) as texts of whole turns, one row per window.
 
-    Tokens are words plus the turn's marks. Prefix sums of them cut each
+    A turn's tokens are those of its text, which the column named by `tokens`
+    may hold and which are estimated where it is null, plus its marks. Prefix sums cut each
     conversation into spans of new turns; a turn longer than a quarter of the
     budget has a span of its own, and only such a turn can exceed the budget.
     Each window opens with the conversation's system turn, if its first turn
@@ -54,8 +60,9 @@ def format_conversations(turns: DataFrame, budget: int = 2048, history: int = 25
         "turn",
         escape(F.col("role")).alias("role"),
         escape(F.col("text")).alias("body"),
+        (F.col(tokens) if tokens else F.lit(None)).cast("long").alias("counted"),
     )
-    rows = rows.withColumn("tokens", (F.regexp_count("body", F.lit(r"\S+")) + MARK_TOKENS).cast("long")).withColumn(
+    rows = rows.withColumn("tokens", (F.coalesce("counted", estimated_tokens(F.col("body"))) + MARK_TOKENS).cast("long")).withColumn(
         "piece", F.concat(F.lit(BEGIN), "role", F.lit(MIDDLE), "body", F.lit(END))
     )
     is_system = F.col("role") == "system"

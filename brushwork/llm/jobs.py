@@ -44,23 +44,19 @@ def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
     return mixing.mix(read_table(spark, folder, "documents"))
 
 
-#: Words that mark a toxic document as an open insult; toxic ones without any are veiled.
-INSULTS = ("clown", "disgusting", "idiot", "loser", "moron", "pathetic", "scum", "stupid", "trash", "worthless")
-#: The links of the toxicity chain, in their order.
-TOXICITY = ["insult", "veiled_insult", "toxic"]
+#: The links of the toxicity chain, in their order: what is known of a text's quality helps to judge its tone.
+TOXICITY = ["low_quality", "toxic"]
 
 
-def toxicity_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Labels for the chain: open insults, veiled ones, and toxic text of either kind."""
-    insult = F.lower("text").rlike(r"\b(" + "|".join(INSULTS) + r")\b")
-    labelled = docs.select("doc_id", F.coalesce(insult, F.lit(False)).cast("int").alias("open")).join(labels.select("doc_id", "toxic"), "doc_id")
-    return labelled.select("doc_id", (F.col("toxic") * F.col("open")).alias("insult"), (F.col("toxic") * (1 - F.col("open"))).alias("veiled_insult"), "toxic")
+def toxicity_labels(labels: DataFrame) -> DataFrame:
+    """Labels for the chain from those of the stored table."""
+    return labels.select("doc_id", (1 - F.col("quality")).alias("low_quality"), "toxic")
 
 
 def classify_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity probabilities of every document, and which ones to reject."""
     docs = read_table(spark, folder, "documents")
-    labels = toxicity_labels(docs, read_table(spark, folder, "labels"))
+    labels = toxicity_labels(read_table(spark, folder, "labels"))
     return toxicity.classify(docs, toxicity.train(docs, labels, TOXICITY))
 
 

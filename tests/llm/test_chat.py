@@ -4,6 +4,8 @@ import hashlib
 import random
 from collections import defaultdict
 
+from pyspark.sql import functions as F
+
 from brushwork.llm import chat
 
 SCHEMA = "conv_id long, turn long, role string, text string, tokens string, position int"
@@ -69,5 +71,16 @@ def test_long_system_turns_open_every_window(spark):
         assert words > 512 or max(tokens) <= 512
 
 
+def test_tokens_are_given_or_estimated_by_length(spark):
+    """Words without spaces are not free, and counts from a tokenizer go before any estimate."""
+    rows = [(1, k, ("user", "assistant")[k % 2], "字" * 200) for k in range(40)]
+    table = _table(spark, rows)
+    longest = max(r.text.count("字") for r in chat.format_conversations(table, budget=1000, history=100).collect())
+    assert longest <= 1000 * 4 / 3
+    counted = table.withColumn("n", F.when(F.col("turn") < 20, 10))
+    windows = sorted(chat.format_conversations(counted, budget=1000, history=100, tokens="n").collect(), key=lambda r: r.window)
+    assert windows[0].new_turns >= 20 > windows[-1].new_turns and sum(w.new_turns for w in windows) == 40
+
+
 def test_no_turns(spark):
     assert chat.read_back(chat.format_conversations(_table(spark, []))).collect() == []
