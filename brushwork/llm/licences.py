@@ -139,13 +139,29 @@ def _constant(codes: list[int]) -> Column:
     return F.split(F.lit(" ".join(map(str, codes))), " ").cast("array<bigint>")
 
 
+def _one_of(codes: set[int]) -> str:
+    """SQL that tells whether `code` is among many numbers, by one look into a hash set."""
+    return f"code IN ({', '.join(f'{c}L' for c in sorted(codes))})"
+
+
+def with_known(lines: DataFrame) -> DataFrame:
+    """Add `codes`, those of a line's distinct word pairs, `known`, those that any template has, and `similar`.
+
+    Only a `similar` line can share LEAST_SHARED with a template: it has a pair
+    of a template with fewer than LEAST_PAIRS, or half of LEAST_PAIRS known ones.
+    """
+    templates = [_codes(text) for family in FAMILIES for text in TEMPLATES[family]]
+    every = {code for codes in templates for code in codes}
+    short = {code for codes in templates if len(codes) < LEAST_PAIRS for code in codes}
+    lines = once(lines, "codes", F.array_distinct(F.transform("pairs", lambda p: F.crc32(p.cast("binary")))))
+    lines = once(lines, "known", F.expr(f"filter(codes, code -> {_one_of(every)})"))
+    enough = F.size("known") >= LEAST_SHARED * LEAST_PAIRS
+    return once(lines, "similar", enough | F.expr(f"exists(known, code -> {_one_of(short)})"))
+
+
 def with_closest(lines: DataFrame) -> DataFrame:
-    """Add `shares`: by family, the largest part of the shorter one's word pairs that a line and a template share."""
+    """Add `shares` to lines with known pairs: by family, the largest part of the shorter one's pairs that a line and a template share."""
     templates = [[codes for text in TEMPLATES[family] if (codes := _codes(text))] for family in FAMILIES]
-    every = sorted({code for family in templates for codes in family for code in codes})
-    lines = once(lines, "codes", F.array_distinct(F.transform("pairs", lambda p: F.crc32(p.cast("binary")))))
-    # Most pairs are in no template, so the comparisons need only the others.
-    lines = once(lines, "known", F.array_intersect("codes", _constant(every)))
 
     def share(template: Column) -> Column:
         size = F.size(template)
@@ -175,7 +191,9 @@ def train(docs: DataFrame) -> tuple[PipelineModel, float]:
     # Only ids meet in one task to be chosen; the chosen documents' texts stay where they are read.
     chosen = docs.select("doc_id").orderBy(F.xxhash64("doc_id")).limit(SAMPLE)
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left_semi")
-    plain = with_closest(paragraphs(sample)).where(F.array_max("shares") < LEAST_SHARED)
+    lines = with_known(paragraphs(sample)).select("doc_id", "grams", "codes", "known", "similar")
+    near = with_closest(lines.where("similar")).where(F.array_max("shares") < LEAST_SHARED)
+    plain = lines.where("NOT similar").select("doc_id", "grams").unionByName(near.select("doc_id", "grams"))
     plain = plain.select(F.lit(UNKNOWN).alias("family"), F.lit(1.0).alias("weight"), "grams", (F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0).alias("held"))
     counts = HashingTF(inputCol="grams", outputCol="features", numFeatures=FEATURES, binary=True)
     rows = stored(counts.transform(known.unionByName(plain)).select("family", "weight", "features", "held"), "licence-examples")
@@ -195,15 +213,17 @@ def _stated(probability: str) -> Column:
 def find_licences(docs: DataFrame) -> DataFrame:
     """Every paragraph that states a licence or reserves rights: doc_id, line, family, probability and similarity.
 
-    A paragraph counts if the classifier finds a licence probable enough and
-    the paragraph resembles a template. Its family is that of the closest one;
-    of equally close ones, the classifier's choice. Other columns of `docs`
-    are not read; without documents there are no findings.
+    A paragraph counts if the classifier finds a licence probable enough. It
+    belongs to the family that the classifier finds most probable of those that
+    a template confirms; without such a template it is left out. Other columns
+    of `docs` are not read; without documents there are no findings.
     """
     model, least = train(docs)
-    found = once(model.transform(paragraphs(docs)), "stated", _stated("probability")).where(F.col("stated") >= least)
-    found = with_closest(found.select("doc_id", "line", "pairs", "stated", vector_to_array("probability").alias("families")))
+    # Lines that no template can confirm need no classifier.
+    lines = with_known(paragraphs(docs)).where("similar").select("doc_id", "line", "grams", "codes", "known")
+    found = once(model.transform(lines), "stated", _stated("probability")).where(F.col("stated") >= least)
+    found = with_closest(found.select("doc_id", "line", "codes", "known", "stated", vector_to_array("probability").alias("families")))
     names = F.array(*map(F.lit, FAMILIES))
-    ranked = F.transform("shares", lambda s, k: F.struct(s.alias("similarity"), F.get("families", k).alias("p"), F.get(names, k).alias("family")))
-    found = once(found, "best", F.array_max(ranked)).where(F.col("best.similarity") >= LEAST_SHARED)
+    ranked = F.transform("shares", lambda s, k: F.struct(F.get("families", k).alias("p"), s.alias("similarity"), F.get(names, k).alias("family")))
+    found = once(found, "best", F.array_max(F.filter(ranked, lambda r: r.similarity >= LEAST_SHARED))).where("best IS NOT NULL")
     return found.select("doc_id", "line", "best.family", F.col("stated").alias("probability"), "best.similarity")
