@@ -1,4 +1,4 @@
-"""Secret scans: fixed patterns, and a small character network that judges every other candidate."""
+"""Secret scans: fixed patterns, and a small character network that judges every candidate in its context."""
 
 from __future__ import annotations
 
@@ -8,9 +8,9 @@ import random
 import re
 import string
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, islice
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +28,8 @@ CONTEXT = 24
 
 #: The network: filters over WIDTH characters, whose largest answers inside the candidate and around it are weighed.
 FILTERS, WIDTH = 16, 5
+#: Findings that are scored together, and characters that the filters go over at a time.
+TOGETHER, BLOCK = 2_000, 1 << 17
 #: ASCII characters have a class each, all others share one; inside a candidate the classes are a second set. 0 is padding.
 CLASSES = 130
 
@@ -42,10 +44,23 @@ class Finding:
     secret: bool | None = None
 
 
-def fixed_spans(text: str) -> list[tuple[int, int, int]]:
-    """(start, end, kind) of what the fixed patterns find, in code points."""
-    assigned = [(m.start(), m.end(), 0) for m in ASSIGN.finditer(text) if m.end(2) - m.start(2) >= 8]
-    return assigned + [(*m.span(), kind) for kind, pattern in ((1, ACCESS), (2, HEX)) for m in pattern.finditer(text)]
+def fixed_spans(text: str) -> list[tuple[int, int, int, int]]:
+    """(start, kind, end, where the credential itself begins) of what the fixed patterns find, in code points."""
+    assigned = [(m.start(), 0, m.end(), m.start(2)) for m in ASSIGN.finditer(text) if m.end(2) - m.start(2) >= 8]
+    return assigned + [(m.start(), kind, m.end(), m.start()) for kind, pattern in ((1, ACCESS), (2, HEX)) for m in pattern.finditer(text)]
+
+
+def other_candidates(text: str, fixed: list[tuple[int, int, int, int]]) -> list[tuple[int, int, int, int]]:
+    """Spans, as of `fixed_spans`, that may be credentials and overlap none of the fixed ones."""
+    begins = sorted(s[0] for s in fixed)
+    # How far the spans reach that begin no later than each one.
+    reach = list(accumulate((s[2] for s in sorted(fixed)), max))
+    found = []
+    for m in CANDIDATE.finditer(text):
+        before = bisect_left(begins, m.end())
+        if not before or reach[before - 1] <= m.start():
+            found.append((m.start(), 3, m.end(), m.start()))
+    return found
 
 
 def _encode(findings: list[Finding]) -> tuple[np.ndarray, np.ndarray]:
@@ -83,10 +98,23 @@ class Network:
             out[: len(codes) - k] += self.filters[k][codes[k:]]
         return out
 
-    def score(self, findings: list[Finding]) -> np.ndarray:
-        codes, begins = _encode(findings)
-        largest = np.maximum.reduceat(np.maximum(self.answers(codes), 0), begins[:-1]).reshape(len(findings), -1)
-        return largest @ self.weights + self.constant
+    def score(self, findings: Iterable[Finding]) -> np.ndarray:
+        """Scores of any number of findings of any length; only so much is in memory at a time."""
+        findings = iter(findings)
+        scores = [np.zeros(0)]
+        while some := list(islice(findings, TOGETHER)):
+            codes, begins = _encode(some)
+            # As between findings, the last one's filters see padding behind it.
+            codes = np.pad(codes, (0, WIDTH - 1))
+            largest = np.zeros((len(begins) - 1, FILTERS))
+            for a in range(0, begins[-1], BLOCK):
+                b = min(a + BLOCK, begins[-1])
+                answers = self.answers(codes[a : b + WIDTH - 1])[: b - a]
+                parts = slice(np.searchsorted(begins, a, "right") - 1, np.searchsorted(begins, b))
+                here = np.maximum.reduceat(answers, np.maximum(begins[parts], a) - a)
+                largest[parts] = np.maximum(largest[parts], here)
+            scores.append(largest.reshape(len(some), -1) @ self.weights + self.constant)
+        return np.concatenate(scores)
 
     def probability(self, scores: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.slope * scores + self.shift, -30, 30)))
@@ -184,42 +212,41 @@ def scan(docs: DataFrame, net: Network) -> DataFrame:
     """Find secrets in every whole text; one row per input row, a null text counts as empty.
 
     Returns doc_id, the number of spans of each fixed kind (n_assign,
-    n_access, n_hex), base_sha256 (digest of the fixed spans' list), n_learned
-    and spans (the list with those that the network adds). A list has
+    n_access, n_hex), base_sha256 (digest of the fixed spans' list), n_learned,
+    spans (the list with those that the network adds) and probabilities (of each
+    span in the list to be a real secret, by the network). A list has
     kind:start:end in code points, by start and then kind. Fixed spans always
-    stay; the network adds candidates that overlap none of them.
+    stay, however improbable; the network adds candidates that overlap none of them.
     """
 
-    def listed(spans: list[tuple[int, int, int]]) -> str:
-        return ",".join(f"{KINDS[kind]}:{a}:{b}" for a, kind, b in sorted((a, kind, b) for a, b, kind in spans))
+    def listed(spans: list[tuple]) -> str:
+        return ",".join(f"{KINDS[kind]}:{start}:{end}" for start, kind, end, *_ in spans)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(0, len(batch), 500):
                 part = batch.slice(k, 500)
-                fixed, owners, places, findings = [], [], [], []
-                for row, text in enumerate(part.column(1).to_pylist()):
-                    text = text or ""
-                    spans = fixed_spans(text)
-                    fixed.append(spans)
-                    # How far the spans reach that begin no later than each one.
-                    begins = sorted(s for s, _, _ in spans)
-                    reach = list(accumulate((e for _, e, _ in sorted(spans)), max))
-                    for m in CANDIDATE.finditer(text):
-                        a, b = m.span()
-                        before = bisect_left(begins, b)
-                        if not before or reach[before - 1] <= a:
-                            owners.append(row)
-                            places.append((a, b, 3))
-                            findings.append(Finding(text[max(0, a - CONTEXT) : a], m[0], text[b : b + CONTEXT]))
-                learned: list[list] = [[] for _ in fixed]
-                if findings:
-                    for i in np.flatnonzero(net.score(findings) >= net.threshold):
-                        learned[owners[i]].append(places[i])
-                counts = [[sum(s[2] == kind for s in spans) for spans in fixed] for kind in range(3)]
-                digests = [hashlib.sha256(listed(s).encode()).hexdigest() for s in fixed]
-                columns = [*counts, digests, [len(x) for x in learned], [listed(s + x) for s, x in zip(fixed, learned)]]
-                yield pa.RecordBatch.from_arrays([part.column(0), *map(pa.array, columns)], ["doc_id", "n_assign", "n_access", "n_hex", "base_sha256", "n_learned", "spans"])
-
-    schema = "doc_id long, n_assign long, n_access long, n_hex long, base_sha256 string, n_learned long, spans string"
+                texts = [text or "" for text in part.column(1).to_pylist()]
+                fixed = [sorted(fixed_spans(text)) for text in texts]
+                every = [sorted(spans + other_candidates(text, spans)) for text, spans in zip(texts, fixed)]
+                findings = (
+                    Finding(text[max(0, value - CONTEXT) : value], text[value:end], text[end : end + CONTEXT])
+                    for text, spans in zip(texts, every)
+                    for _, _, end, value in spans
+                )
+                scores = net.score(findings)
+                judged = zip(scores >= net.threshold, net.probability(scores).tolist())
+                found = [[(span, p) for span, (secret, p) in zip(spans, judged) if secret or span[1] < 3] for spans in every]
+                counts = [[sum(span[1] == kind for span, _ in spans) for spans in found] for kind in range(4)]
+                columns = [
+                    *counts[:3],
+                    [hashlib.sha256(listed(spans).encode()).hexdigest() for spans in fixed],
+                    counts[3],
+                    [listed([span for span, _ in spans]) for spans in found],
+                    pa.array([[p for _, p in spans] for spans in found], pa.list_(pa.float64())),
+                ]
+                names = ["doc_id", "n_assign", "n_access", "n_hex", "base_sha256", "n_learned", "spans", "probabilities"]
+                yield pa.RecordBatch.from_arrays([part.column(0), *map(pa.array, columns)], names)
+
+    schema = "doc_id long, n_assign long, n_access long, n_hex long, base_sha256 string, n_learned long, spans string, probabilities array<double>"
     return docs.select(F.col("doc_id").cast("long"), F.col("text")).mapInArrow(find, schema)

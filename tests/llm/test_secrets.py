@@ -1,6 +1,8 @@
 """All credentials here are made up for the tests."""
 
 import hashlib
+import random
+import string
 import time
 
 import pytest
@@ -53,6 +55,74 @@ def test_network_adds_spans_in_texts(spark, network):
     assert out[2].spans == "" and out[2].n_learned == 0
 
 
+def test_network_judges_every_span_and_fixed_ones_stay(spark, network):
+    texts = ["password = 'Xk29fLq0Zt81vBn3Rw77' then", "see token=the-garden-notes-2024 here", "nothing"]
+    rows = secrets.scan(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string"), network).orderBy("doc_id").collect()
+    assert [r.n_assign for r in rows] == [1, 1, 0]
+    assert [len(r.probabilities) for r in rows] == [1, 1, 0]
+    assert rows[0].probabilities[0] > 0.5 > rows[1].probabilities[0]
+
+
+def test_scores_do_not_depend_on_block_borders(network, monkeypatch):
+    findings = secrets.example_findings(n=60, seed=3) + [secrets.Finding("key=", "aB3/" * 500, " end")]
+    whole = network.score(findings)
+    monkeypatch.setattr(secrets, "BLOCK", 7)
+    monkeypatch.setattr(secrets, "TOGETHER", 4)
+    assert network.score(findings) == pytest.approx(whole)
+    assert len(network.score([])) == 0
+
+
+def test_spans_equal_a_plain_reading(spark, network):
+    """Made-up texts of pieces that form, touch or nearly form findings, against the rules read one character at a time."""
+    draw = random.Random(8)
+    pieces = ["password", "Token", "api_key", "apikey", "'", '"', " ", "=", ":", "AKIA", "ABCD1234", "0123456789abcdef", "deadbeef", "é", "\n", "x", "/+"]
+    texts = ["".join(draw.choices(pieces, k=draw.randint(0, 40))) for _ in range(1500)]
+
+    def run(text, at, chars):
+        while at < len(text) and text[at] in chars:
+            at += 1
+        return at
+
+    word = string.ascii_letters + string.digits
+
+    def assignment(text, at):
+        for name in ("password", "passwd", "secret", "token", "api_key", "apikey"):
+            if text[at : at + len(name)].lower() == name:
+                k = at + len(name)
+                k = run(text, k + (text[k : k + 1] in ("'", '"')), " ")
+                if text[k : k + 1] in (":", "="):
+                    k = run(text, k + 1, " ")
+                    k += text[k : k + 1] in ("'", '"')
+                    end = run(text, k, word + "+/_.=-")
+                    # A second "=" belongs to the value.
+                    return end, end - k
+        return at, 0
+
+    def access(text, at):
+        end = run(text, at + 4, string.ascii_uppercase + string.digits) if text.startswith("AKIA", at) else at
+        return (end, end - at) if end > at + 4 else (at, 0)
+
+    def code(text, at):
+        end = run(text, at, "0123456789abcdef")
+        return end, end - at
+
+    def plain(text):
+        spans = []
+        for kind, (rule, least) in enumerate(((assignment, 8), (access, 16), (code, 32))):
+            at = 0
+            while at < len(text):
+                end, size = rule(text, at)
+                if size >= least:
+                    spans.append((at, kind, end))
+                at = end if size else at + 1
+        return ",".join(f"{secrets.KINDS[kind]}:{a}:{b}" for a, kind, b in sorted(spans))
+
+    found = secrets.scan(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string"), network)
+    digests = {r.doc_id: r.base_sha256 for r in found.collect()}
+    assert digests == {k: hashlib.sha256(plain(text).encode()).hexdigest() for k, text in enumerate(texts)}
+    assert sum(bool(plain(text)) for text in texts) > 100
+
+
 def test_long_lists_of_checksums(spark, network):
     lines = [hashlib.sha256(str(k).encode()).hexdigest() + f"  file{k}.bin" for k in range(120_000)]
     docs = spark.createDataFrame([(1, "\n".join(lines))], "doc_id long, text string")
