@@ -160,7 +160,7 @@ def with_known(lines: DataFrame) -> DataFrame:
 
 
 def with_closest(lines: DataFrame) -> DataFrame:
-    """Add `shares` to lines with known pairs: by family, the largest part of the shorter one's pairs that a line and a template share."""
+    """Add `shares` to `similar` lines: by family, the largest part of the shorter one's word pairs that a line and a template share."""
     templates = [[codes for text in TEMPLATES[family] if (codes := _codes(text))] for family in FAMILIES]
 
     def share(template: Column) -> Column:
@@ -169,7 +169,7 @@ def with_closest(lines: DataFrame) -> DataFrame:
         return F.size(F.array_intersect(template, F.col("known"))) / shorter
 
     shares = [F.array_max(F.transform(F.array(*map(_constant, family)), share)) for family in templates]
-    return once(lines, "shares", F.array(*shares)).drop("codes", "known")
+    return once(lines, "shares", F.when(F.col("similar"), F.array(*shares))).drop("codes", "known", "similar")
 
 
 def train(docs: DataFrame) -> tuple[PipelineModel, float]:
@@ -191,9 +191,8 @@ def train(docs: DataFrame) -> tuple[PipelineModel, float]:
     # Only ids meet in one task to be chosen; the chosen documents' texts stay where they are read.
     chosen = docs.select("doc_id").orderBy(F.xxhash64("doc_id")).limit(SAMPLE)
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left_semi")
-    lines = with_known(paragraphs(sample)).select("doc_id", "grams", "codes", "known", "similar")
-    near = with_closest(lines.where("similar")).where(F.array_max("shares") < LEAST_SHARED)
-    plain = lines.where("NOT similar").select("doc_id", "grams").unionByName(near.select("doc_id", "grams"))
+    lines = with_closest(with_known(paragraphs(sample)).select("doc_id", "grams", "codes", "known", "similar"))
+    plain = lines.where(F.coalesce(F.array_max("shares"), F.lit(0.0)) < LEAST_SHARED)
     plain = plain.select(F.lit(UNKNOWN).alias("family"), F.lit(1.0).alias("weight"), "grams", (F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0).alias("held"))
     counts = HashingTF(inputCol="grams", outputCol="features", numFeatures=FEATURES, binary=True)
     rows = stored(counts.transform(known.unionByName(plain)).select("family", "weight", "features", "held"), "licence-examples")
@@ -220,9 +219,9 @@ def find_licences(docs: DataFrame) -> DataFrame:
     """
     model, least = train(docs)
     # Lines that no template can confirm need no classifier.
-    lines = with_known(paragraphs(docs)).where("similar").select("doc_id", "line", "grams", "codes", "known")
+    lines = with_known(paragraphs(docs)).where("similar").select("doc_id", "line", "grams", "codes", "known", "similar")
     found = once(model.transform(lines), "stated", _stated("probability")).where(F.col("stated") >= least)
-    found = with_closest(found.select("doc_id", "line", "codes", "known", "stated", vector_to_array("probability").alias("families")))
+    found = with_closest(found.select("doc_id", "line", "codes", "known", "similar", "stated", vector_to_array("probability").alias("families")))
     names = F.array(*map(F.lit, FAMILIES))
     ranked = F.transform("shares", lambda s, k: F.struct(F.get("families", k).alias("p"), s.alias("similarity"), F.get(names, k).alias("family")))
     found = once(found, "best", F.array_max(F.filter(ranked, lambda r: r.similarity >= LEAST_SHARED))).where("best IS NOT NULL")
