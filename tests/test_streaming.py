@@ -162,3 +162,15 @@ def test_dedup_and_totals_streams_across_restarts(spark, scratch):
     assert sorted(r.document_id for r in spark.read.parquet(out).collect()) == [1, 2]
     got = {r.lead_source_id: (r.rows, r.issued, r.issued_value) for r in reports.read_result(spark, totals).collect()}
     assert got == {3: (3, 3, Decimal("15.00")), None: (1, 0, Decimal("0.00"))}
+
+
+def test_dedup_stream_keeps_its_rows_on_disk(spark, scratch):
+    row = ("1", "Ann", None, "issued", "$5.00", None, None, 3, "a.csv", 1, T)
+    spark.createDataFrame([row, row], RAW).write.parquet(f"{scratch}/raw")
+    before = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    stream = spark.readStream.schema(RAW).parquet(f"{scratch}/raw")
+    query = reports.stream_dedup_estimates(stream, f"{scratch}/distinct", f"{scratch}/ckpt", trigger=ONCE)
+    _run(query)
+    assert spark.read.parquet(f"{scratch}/distinct").count() == 1
+    assert any(name.startswith("rocksdb") for p in query.recentProgress for s in p.stateOperators for name in s.customMetrics)
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == before
