@@ -87,6 +87,23 @@ def test_file_listing_stream_emits_each_path_once(spark, scratch):
     assert sorted(tuple(r) for r in spark.read.parquet(out).collect()) == [("a.csv", 1), ("b.csv", 2)]
 
 
+def test_many_new_files_are_looked_up_in_few_tasks(spark, scratch):
+    names = [f"f{k:02d}.csv" for k in range(40)]
+    for name in names:
+        _write(f"{scratch}/in", name, HEADER + "\n1,Ann,,issued,$1\n")
+    listing = file_stream.list_new_files(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt1", trigger=ONCE)
+    _run(listing)
+    loading = ingest.stream_ingest(spark, f"{scratch}/in", f"{scratch}/raw", f"{scratch}/audit", f"{scratch}/ckpt2", trigger=ONCE)
+    _run(loading)
+    assert sorted(r.file_name for r in spark.read.parquet(f"{scratch}/out").collect()) == names
+    assert sorted(r.source_file for r in spark.read.parquet(f"{scratch}/raw").collect()) == names
+    tracker = spark.sparkContext.statusTracker()
+    for query in (listing, loading):
+        jobs = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup(str(query.runId))]
+        tasks = [tracker.getStageInfo(stage).numTasks for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)]
+        assert tasks and max(tasks) < len(names)
+
+
 def test_late_files_with_old_times_are_read_once(spark, scratch):
     folder, out, ckpt = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt"
     raw, audit = f"{scratch}/raw", f"{scratch}/audit"
