@@ -87,6 +87,19 @@ def test_file_listing_stream_emits_each_path_once(spark, scratch):
     assert sorted(tuple(r) for r in spark.read.parquet(out).collect()) == [("a.csv", 1), ("b.csv", 2)]
 
 
+def test_listed_files_leave_the_folder_and_stay_listed_once(spark, scratch):
+    folder, out, ckpt, archive = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt", f"{scratch}/archive"
+    for name in ("a.csv", "b.csv", "c.csv"):
+        _write(folder, name, name)
+        _run(file_stream.list_new_files(spark, folder, out, ckpt, trigger=ONCE, archive=archive))
+    assert "a.csv" not in os.listdir(folder)
+    archived = glob.glob(f"{archive}/**/a.csv", recursive=True)
+    assert [open(path).read() for path in archived] == ["a.csv"]
+    _write(folder, "a.csv", "longer than before")
+    _run(file_stream.list_new_files(spark, folder, out, ckpt, trigger=ONCE, archive=archive))
+    assert sorted(tuple(r) for r in spark.read.parquet(out).collect()) == [("a.csv", 5), ("b.csv", 5), ("c.csv", 5)]
+
+
 def test_many_new_files_are_looked_up_in_few_tasks(spark, scratch):
     names = [f"f{k:02d}.csv" for k in range(40)]
     for name in names:
