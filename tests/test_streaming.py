@@ -117,6 +117,16 @@ def test_many_new_files_are_looked_up_in_few_tasks(spark, scratch):
         assert tasks and max(tasks) < len(names)
 
 
+def test_a_load_of_small_files_takes_few_jobs(spark, scratch):
+    _write(f"{scratch}/in", "a.csv", HEADER + '\n1,"Ann\nLee",,issued,$1\n')
+    _write(f"{scratch}/in", "b.csv", HEADER + "\n2,Bo,,issued,$1\n")
+    loading = ingest.stream_ingest(spark, f"{scratch}/in", f"{scratch}/raw", f"{scratch}/audit", f"{scratch}/ckpt", trigger=ONCE)
+    _run(loading)
+    names = {r.source_file: r.client_name for r in spark.read.parquet(f"{scratch}/raw").collect()}
+    assert names == {"a.csv": "Ann\nLee", "b.csv": "Bo"}
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(str(loading.runId))) <= 20
+
+
 def test_late_files_with_old_times_are_read_once(spark, scratch):
     folder, out, ckpt = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt"
     raw, audit = f"{scratch}/raw", f"{scratch}/audit"
